@@ -144,7 +144,7 @@ def parse_payload(value: Column) -> Column:
 def field_value(payload: Column, name: str) -> Column:
     """Variant of one top-level field (SQL null when absent)."""
     path = "$[" + json.dumps(name) + "]"
-    return F.variant_get(payload, path)
+    return F.variant_get(payload, path, "variant")
 
 
 def _type_ok(fs: FieldSpec, v: Column) -> Column:
@@ -168,7 +168,7 @@ def _type_ok(fs: FieldSpec, v: Column) -> Column:
         return (
             (vtype == F.lit("STRING"))
             & text.rlike(DATE_PATTERN)
-            & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull()
+            & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
         )
     if fs.kind == "timestamp":
         return (
