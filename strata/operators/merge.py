@@ -26,6 +26,7 @@ and deletes with ``observe`` during the write instead of re-reading.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +70,7 @@ def merge_into(
     update_columns: list[str] | None = None,
     insert_if_not_matched: bool = True,
     delete_when_matched: bool = False,
+    update_if: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; returns the new table plus ``_merge_action``.
 
@@ -77,7 +79,9 @@ def merge_into(
     matched row takes from the source (default: every non-key column); a
     source null overwrites. Inserts take every source column. With
     ``delete_when_matched`` matched target rows are removed (labelled
-    ``delete``; writers drop them after counting).
+    ``delete``; writers drop them after counting). ``update_if(target, source)``
+    builds an extra condition a matched row must meet to be updated, from
+    accessors of target and source columns by name.
     """
     cols = target.columns
     if update_columns is None:
@@ -91,6 +95,8 @@ def merge_into(
     cond = _and([F.col(k) == F.col(_SRC + k) for k in keys])
     joined = target.join(renamed, cond, "left")
     matched = F.coalesce(F.col(_SRC + "hit"), F.lit(False))
+    if update_if is not None:
+        matched = matched & F.coalesce(update_if(F.col, lambda c: F.col(_SRC + c)), F.lit(False))
     if delete_when_matched:
         kept = joined.select(
             *[F.col(c) for c in cols],
