@@ -415,7 +415,8 @@ FROM days d LEFT JOIN a USING (day, topic)
 POSITION_CHANGE_SQL = """
 WITH u AS (
   SELECT DISTINCT book, trade_id, instrument, position_value, currency, event_timestamp FROM risk_positions
-  WHERE position_value IS NOT NULL AND NOT isnan(position_value) AND event_timestamp IS NOT NULL
+  WHERE position_value IS NOT NULL AND NOT isnan(position_value) AND CAST(position_value AS VARCHAR) NOT ILIKE '%nan%'
+    AND event_timestamp IS NOT NULL
 ), d AS (
   SELECT book, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, sum(position_value) AS exposure FROM u GROUP BY ALL
 )

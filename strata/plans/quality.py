@@ -173,9 +173,9 @@ FROM risk_positions
 
 BETWEEN_SQL = """
 SELECT 'position_value_between' AS rule,
-  count(*) FILTER (WHERE position_value IS NOT NULL AND (isnan(position_value) OR position_value < -1e12 OR position_value > 1e12)) AS failed_rows,
+  count(*) FILTER (WHERE position_value IS NOT NULL AND (isnan(position_value) OR CAST(position_value AS VARCHAR) ILIKE '%nan%' OR position_value < -1e12 OR position_value > 1e12)) AS failed_rows,
   count(*) AS total_rows,
-  count(*) FILTER (WHERE position_value IS NOT NULL AND (isnan(position_value) OR position_value < -1e12 OR position_value > 1e12)) = 0 AS success
+  count(*) FILTER (WHERE position_value IS NOT NULL AND (isnan(position_value) OR CAST(position_value AS VARCHAR) ILIKE '%nan%' OR position_value < -1e12 OR position_value > 1e12)) = 0 AS success
 FROM risk_positions
 """
 
@@ -192,7 +192,7 @@ WITH r AS (
   UNION ALL SELECT 'currency_in_set', count(*) FILTER (WHERE currency IS NOT NULL
     AND currency NOT IN ('USD', 'EUR', 'GBP', 'JPY', 'CHF', 'CAD', 'AUD')) FROM risk_positions
   UNION ALL SELECT 'position_value_between', count(*) FILTER (WHERE position_value IS NOT NULL
-    AND (isnan(position_value) OR position_value < -1e12 OR position_value > 1e12)) FROM risk_positions
+    AND (isnan(position_value) OR CAST(position_value AS VARCHAR) ILIKE '%nan%' OR position_value < -1e12 OR position_value > 1e12)) FROM risk_positions
 ), s AS (
   SELECT rule, failed_rows, failed_rows = 0 AS success FROM r
   UNION ALL
@@ -208,7 +208,7 @@ WITH c AS (
     CASE WHEN trade_id IS NULL THEN 'trade_id_not_null' END,
     CASE WHEN position_value IS NULL THEN 'position_value_not_null' END,
     CASE WHEN currency IS NOT NULL AND currency NOT IN ('USD', 'EUR', 'GBP', 'JPY', 'CHF', 'CAD', 'AUD') THEN 'currency_in_set' END,
-    CASE WHEN position_value IS NOT NULL AND (isnan(position_value) OR position_value < -1e12 OR position_value > 1e12)
+    CASE WHEN position_value IS NOT NULL AND (isnan(position_value) OR CAST(position_value AS VARCHAR) ILIKE '%nan%' OR position_value < -1e12 OR position_value > 1e12)
       THEN 'position_value_between' END], lambda x: x IS NOT NULL) AS failed_rules
   FROM risk_positions
 )
