@@ -82,12 +82,17 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_cancel_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame, str]:
-    """Fit on non-held-out trades, save the model; returns (model, held-out rows, model path)."""
+    """Fit on non-held-out trades and save the model; returns (saved model, held-out rows, model path).
+
+    Scoring uses the model as loaded back from storage: that is what other
+    jobs and streams use, and it carries no training summary (which holds
+    the session and cannot be shipped to executors).
+    """
     rows = training_rows(spark, root)
-    model = cancel_pipeline().fit(rows.where(~holdout_flag()))
+    fitted = cancel_pipeline().fit(rows.where(~holdout_flag()))
     path = new_path(spark, "models/trade_cancel")
-    model.write().overwrite().save(path)
-    return model, rows.where(holdout_flag()), path
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path), rows.where(holdout_flag()), path
 
 
 def trade_cancel_model(spark: SparkSession, root: str) -> DataFrame:

@@ -48,8 +48,19 @@ def _delivery_measures() -> list:
 
 
 def delivery_totals(reports: DataFrame) -> DataFrame:
-    """Per topic plus a total row (topic null): counts, bytes, mean latency and success rate."""
-    agg = reports.rollup("topic").agg(*_delivery_measures())
+    """Per topic plus a total row (topic null): counts, bytes, mean latency and success rate.
+
+    The total is summed from the per-topic rows (a global aggregate, so it
+    exists even for no reports); the per-topic shuffle is reused for it.
+    """
+    per_topic = reports.groupBy("topic").agg(*_delivery_measures())
+    total = per_topic.agg(
+        F.lit(None).cast("string").alias("topic"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("sent", "failed", "bytes_sent")],
+        F.sum("_latency").alias("_latency"),
+        F.coalesce(F.sum("slow"), F.lit(0)).cast("bigint").alias("slow"),
+    )
+    agg = per_topic.unionByName(total)
     sent, failed = F.col("sent"), F.col("failed")
     return agg.select(
         "topic", "sent", "failed", "bytes_sent",
