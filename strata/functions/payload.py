@@ -147,41 +147,40 @@ def field_value(payload: Column, name: str) -> Column:
     return F.variant_get(payload, path, "variant")
 
 
-def _type_ok(fs: FieldSpec, v: Column) -> Column:
-    vtype = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    if fs.kind in ("string",):
-        return vtype == F.lit("STRING")
+@dataclass(frozen=True)
+class FieldFacts:
+    """Per-row facts about one payload field, each computed once as its own column."""
+
+    value: Column  # VARIANT of the field, SQL null when absent
+    vtype: Column  # schema_of_variant of it: 'VOID' for JSON null
+    text: Column  # its text when it is a JSON string
+
+
+def _type_ok(fs: FieldSpec, f: FieldFacts) -> Column:
+    t, text = f.vtype, f.text
+    if fs.kind == "string":
+        return t == F.lit("STRING")
     if fs.kind == "enum":
-        return (vtype == F.lit("STRING")) & text.isin(list(fs.symbols))
+        return (t == F.lit("STRING")) & text.isin(list(fs.symbols))
     if fs.kind in ("int", "long"):
-        ok = vtype.isin(list(INTEGER_VARIANT_TYPES))
+        ok = t.isin(list(INTEGER_VARIANT_TYPES))
         if fs.kind == "int":
-            n = F.try_variant_get(v, "$", "bigint")
-            ok = ok & n.between(-(2**31), 2**31 - 1)
+            ok = ok & F.try_variant_get(f.value, "$", "bigint").between(-(2**31), 2**31 - 1)
         return ok
     if fs.kind in ("double", "float"):
-        return vtype.isin(list(INTEGER_VARIANT_TYPES)) | vtype.startswith("DECIMAL") | (vtype == F.lit("DOUBLE")) | (vtype == F.lit("FLOAT"))
+        return t.isin(list(INTEGER_VARIANT_TYPES)) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     if fs.kind == "boolean":
-        return vtype == F.lit("BOOLEAN")
+        return t == F.lit("BOOLEAN")
     if fs.kind == "date":
-        return (
-            (vtype == F.lit("STRING"))
-            & text.rlike(DATE_PATTERN)
-            & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
-        )
+        return (t == F.lit("STRING")) & text.rlike(DATE_PATTERN) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
     if fs.kind == "timestamp":
-        return (
-            (vtype == F.lit("STRING"))
-            & text.rlike(UTC_TIMESTAMP_PATTERN)
-            & F.try_to_timestamp(text).isNotNull()
-        )
+        return (t == F.lit("STRING")) & text.rlike(UTC_TIMESTAMP_PATTERN) & F.try_to_timestamp(text).isNotNull()
     if fs.kind == "bytes":
-        return vtype == F.lit("STRING")
+        return t == F.lit("STRING")
     if fs.kind in ("record", "map"):
-        return vtype.startswith("OBJECT")
+        return t.startswith("OBJECT")
     if fs.kind == "array":
-        return vtype.startswith("ARRAY")
+        return t.startswith("ARRAY")
     return F.lit(False)
 
 
@@ -199,62 +198,97 @@ def _expected(fs: FieldSpec) -> str:
     return f"a {fs.kind}"
 
 
-def record_error(payload: Column, schema: RecordSchema) -> Column:
-    """Null when ``payload`` fits ``schema``, else the first reason it does not.
+def record_error(schema: RecordSchema, facts: dict[str, FieldFacts], is_object: Column) -> Column:
+    """Null when the payload fits ``schema``, else the first reason it does not.
 
     A value must be a JSON object; required (non-union) fields must be present
     and non-null; present non-null fields must have their JSON type. Fields
     not in the schema are allowed.
     """
-    is_object = F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
     checks = [F.when(~is_object, F.lit("value is not a JSON object"))]
     for fs in schema.fields:
-        v = field_value(payload, fs.name)
-        missing = v.isNull() | F.is_variant_null(v)
+        f = facts[fs.name]
+        missing = f.vtype.isNull() | (f.vtype == F.lit("VOID"))
         if not fs.optional:
             checks.append(F.when(missing, F.lit(f"required field {fs.name} is missing or null")))
         checks.append(
-            F.when(~missing & ~F.coalesce(_type_ok(fs, v), F.lit(False)), F.lit(f"field {fs.name} is not {_expected(fs)}"))
+            F.when(~missing & ~F.coalesce(_type_ok(fs, f), F.lit(False)), F.lit(f"field {fs.name} is not {_expected(fs)}"))
         )
     return F.coalesce(*checks)
 
 
-def validation_error(topic: Column, payload: Column, schemas: dict[str, RecordSchema]) -> Column:
-    """Validation error of each row under the latest schema of its topic's subject.
-
-    ``topic`` is matched exactly (case and spaces matter); a topic without a
-    registered subject is an error.
-    """
-    subject = subject_of(topic)
-    expr = None
-    for name in sorted(schemas):
-        branch = record_error(payload, schemas[name])
-        expr = F.when(subject == F.lit(name), branch) if expr is None else expr.when(subject == F.lit(name), branch)
-    unknown = F.concat(F.lit("no schema registered for subject "), F.coalesce(subject, F.lit("null")))
-    return unknown if expr is None else expr.otherwise(unknown)
+_FACT_PREFIX = "__pf"
 
 
-def encoded_struct(payload: Column, schema: RecordSchema) -> Column:
-    """The schema's fields in schema order, each the payload's own JSON value."""
-    parts = []
-    for fs in schema.fields:
-        parts.append(field_value(payload, fs.name).alias(fs.name))
-    return F.struct(*parts)
+def _field_names(schemas: dict[str, RecordSchema]) -> list[str]:
+    return sorted({f.name for s in schemas.values() for f in s.fields})
 
 
-def encode_json(payload: Column, schema: RecordSchema) -> Column:
-    """JSON text holding exactly the schema's fields in order; absent optional fields as null."""
-    return F.to_json(encoded_struct(payload, schema), {"ignoreNullFields": "false"})
+def with_field_facts(df: DataFrame, schemas: dict[str, RecordSchema], payload: str) -> tuple[DataFrame, dict[str, FieldFacts], list[str]]:
+    """Extract every field any schema names once, as columns; returns the frame, facts and helper columns.
 
+    Two stacked projections: the field VARIANTs, then their type names and
+    texts. Each extraction happens once per row however many subjects use
+    the field, and the per-subject rules afterwards only compare columns.
 
-def encode_by_subject(topic: Column, payload: Column, schemas: dict[str, RecordSchema]) -> Column:
-    """Encoded JSON of each row under its topic's latest schema (null when unknown)."""
+    The first projection also carries the task id. Being nondeterministic,
+    it stops the optimizer from pushing a later filter on the validation
+    result below the extraction, which would inline every extraction (and
+    the JSON parse) into the filter once per use.
+    """
+    names = _field_names(schemas)
+    value_cols = {n: f"{_FACT_PREFIX}{i}" for i, n in enumerate(names)}
+    fields = {c: field_value(F.col(payload), n) for n, c in value_cols.items()}
+    fields[f"{_FACT_PREFIX}_obj"] = is_json_object(F.col(payload))
+    fields[f"{_FACT_PREFIX}_task"] = F.spark_partition_id()
+    out = df.withColumns(fields)
+    extra = {}
+    for n, c in value_cols.items():
+        extra[c + "_t"] = F.schema_of_variant(F.col(c))
+        extra[c + "_s"] = F.try_variant_get(F.col(c), "$", "string")
+    out = out.withColumns(extra)
+    facts = {n: FieldFacts(F.col(c), F.col(c + "_t"), F.col(c + "_s")) for n, c in value_cols.items()}
+    helpers = list(value_cols.values()) + list(extra) + [f"{_FACT_PREFIX}_obj", f"{_FACT_PREFIX}_task"]
+    return out, facts, helpers
+
+
+def _by_subject(topic: Column, schemas: dict[str, RecordSchema], branch, otherwise: Column) -> Column:
     subject = subject_of(topic)
     expr = None
     for name in sorted(schemas):
-        branch = encode_json(payload, schemas[name])
-        expr = F.when(subject == F.lit(name), branch) if expr is None else expr.when(subject == F.lit(name), branch)
-    return F.lit(None).cast("string") if expr is None else expr
+        b = branch(schemas[name])
+        expr = F.when(subject == F.lit(name), b) if expr is None else expr.when(subject == F.lit(name), b)
+    return otherwise if expr is None else expr.otherwise(otherwise)
+
+
+def add_validation(
+    df: DataFrame,
+    schemas: dict[str, RecordSchema],
+    topic: str = "topic",
+    payload: str = "_payload",
+    error: str = "error",
+    encoded: str | None = None,
+) -> DataFrame:
+    """Add ``error``: null exactly when the payload fits the latest schema of its topic's subject.
+
+    ``topic`` is matched exactly (case and spaces matter); a topic without a
+    registered subject is an error. With ``encoded`` set, also add the
+    payload re-encoded as JSON with exactly its schema's fields in schema
+    order (absent optional fields as null, unknown fields dropped).
+    """
+    out, facts, helpers = with_field_facts(df, schemas, payload)
+    is_object = F.col(f"{_FACT_PREFIX}_obj")
+    unknown = F.concat(F.lit("no schema registered for subject "), F.coalesce(subject_of(F.col(topic)), F.lit("null")))
+    # Reading the task id keeps the barrier column alive through column pruning.
+    rules = _by_subject(F.col(topic), schemas, lambda s: record_error(s, facts, is_object), unknown)
+    cols = {error: F.when(F.col(f"{_FACT_PREFIX}_task") >= 0, rules)}
+    if encoded:
+        def encode(s: RecordSchema) -> Column:
+            body = F.struct(*[facts[f.name].value.alias(f.name) for f in s.fields])
+            return F.to_json(body, {"ignoreNullFields": "false"})
+
+        cols[encoded] = _by_subject(F.col(topic), schemas, encode, F.lit(None).cast("string"))
+    return out.withColumns(cols).drop(*helpers)
 
 
 def field_text(payload: Column, name: str) -> Column:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from strata.functions.payload import (
     DATE_PATTERN,
     UTC_TIMESTAMP_PATTERN,
+    add_validation,
     field_text,
     field_value,
     is_json_object,
     json_type_name,
     parse_payload,
-    validation_error,
 )
 from strata.operators import layers
 from strata.operators.merge import latest_per_key, merge_into
@@ -132,12 +132,12 @@ def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
         spec = {f.name: f for f in latest.fields}.get("strategy")
         default = spec.default if spec is not None and spec.has_default else None
     strategy = F.coalesce(field_text(F.col("_payload"), "strategy"), F.lit(default).cast("string"))
-    error = validation_error(F.col("topic"), F.col("_payload"), schemas)
-    return msgs.select(
+    checked = add_validation(msgs, schemas, payload="_payload")
+    return checked.select(
         "message_id",
         header_value(F.col("headers"), "schema_version").try_cast("int").alias("schema_version"),
         strategy.alias("strategy"),
-        error.isNull().alias("upgradable"),
+        F.col("error").isNull().alias("upgradable"),
     )
 
 
@@ -148,9 +148,7 @@ def valid_topic_messages(spark: SparkSession, root: str, topic: str) -> tuple[Da
     """
     schemas = compiled_schemas(spark, root)
     msgs = read_table(spark, root, "market_messages").where(F.col("topic") == topic)
-    checked = msgs.withColumn("_payload", parse_payload(F.col("value"))).withColumn(
-        "error", validation_error(F.col("topic"), F.col("_payload"), schemas)
-    )
+    checked = add_validation(msgs.withColumn("_payload", parse_payload(F.col("value"))), schemas)
     return checked.where(F.col("error").isNull()), checked.where(F.col("error").isNotNull())
 
 
@@ -229,6 +227,23 @@ def silver_positions_from_messages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+MAIN_TOPICS = [TRADES_TOPIC, QUOTES_TOPIC, POSITIONS_TOPIC]
+
+
+def feed_validity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC produced day and main topic: messages, valid and invalid under the latest schema, tombstones."""
+    schemas = compiled_schemas(spark, root)
+    msgs = read_table(spark, root, "market_messages").where(F.col("topic").isin(MAIN_TOPICS))
+    checked = add_validation(msgs.withColumn("_payload", parse_payload(F.col("value"))), schemas)
+    error = F.col("error")
+    return checked.groupBy(F.to_date("produced_ts").alias("day"), "topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(error.isNull()).alias("valid"),
+        F.count_if(error.isNotNull()).alias("invalid"),
+        F.count_if(F.col("value").isNull()).alias("tombstones"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 _TRADE_MESSAGES = "(SELECT message_id AS record_id, topic, value FROM market_messages WHERE topic = 'market.trades')"
@@ -347,3 +362,14 @@ SELECT message_id,
   CAST(json_extract_string(CAST(value AS JSON), '$.event_timestamp') AS TIMESTAMPTZ) AS event_timestamp
 FROM firsts
 """
+
+FEED_VALIDITY_SQL = "WITH" + validity_ctes(
+    "(SELECT message_id AS record_id, topic, value FROM market_messages "
+    "WHERE topic IN ('market.trades', 'market.quotes', 'risk.positions'))"
+) + """
+SELECT CAST(m.produced_ts AT TIME ZONE 'UTC' AS DATE) AS day, m.topic, count(*) AS messages,
+  count(*) FILTER (WHERE c.valid) AS valid, count(*) FILTER (WHERE NOT c.valid) AS invalid,
+  count(*) FILTER (WHERE m.value IS NULL) AS tombstones
+FROM market_messages m JOIN checked c ON c.record_id = m.message_id
+GROUP BY ALL
+"""

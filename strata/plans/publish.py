@@ -24,12 +24,11 @@ from strata.functions import messages as M
 from strata.functions.ingest import clock_column
 from strata.functions.payload import (
     RecordSchema,
-    encode_by_subject,
+    add_validation,
     fetch_schemas,
     latest_schemas,
     parse_payload,
     subject_of,
-    validation_error,
 )
 from strata.operators import layers
 from strata.plans.trades import broadcast_if_small
@@ -50,12 +49,15 @@ def compiled_schemas(spark: SparkSession, root: str) -> dict[str, RecordSchema]:
     return fetch_schemas(resolved_schemas(spark, root))
 
 
-def with_validation(records: DataFrame, schemas: dict[str, RecordSchema], topic: str = "topic", value: str = "value") -> DataFrame:
-    """Add ``_payload`` (parsed VARIANT) and ``error`` (null exactly when the record is valid)."""
-    payload = parse_payload(F.col(value))
-    return records.withColumn("_payload", payload).withColumn(
-        "error", validation_error(F.col(topic), F.col("_payload"), schemas)
-    )
+def with_validation(
+    records: DataFrame, schemas: dict[str, RecordSchema], topic: str = "topic", value: str = "value", encoded: str | None = None
+) -> DataFrame:
+    """Add ``_payload`` (parsed VARIANT) and ``error`` (null exactly when the record is valid).
+
+    With ``encoded``, also the record re-encoded under its schema.
+    """
+    parsed = records.withColumn("_payload", parse_payload(F.col(value)))
+    return add_validation(parsed, schemas, topic=topic, payload="_payload", error="error", encoded=encoded)
 
 
 def validated_records(spark: SparkSession, root: str) -> DataFrame:
@@ -81,12 +83,12 @@ def schema_version_of(topic: Column, schemas: dict[str, RecordSchema]) -> Column
 def payload_encode(spark: SparkSession, root: str) -> DataFrame:
     """Valid records re-encoded with exactly their schema's fields, in schema order."""
     schemas = compiled_schemas(spark, root)
-    recs = with_validation(read_table(spark, root, "outbound_records"), schemas).where(F.col("error").isNull())
-    return recs.select(
+    recs = with_validation(read_table(spark, root, "outbound_records"), schemas, encoded="_encoded")
+    return recs.where(F.col("error").isNull()).select(
         "record_id",
         subject_of(F.col("topic")).alias("subject"),
         schema_version_of(F.col("topic"), schemas).alias("version"),
-        encode_by_subject(F.col("topic"), F.col("_payload"), schemas).alias("value"),
+        F.col("_encoded").alias("value"),
     )
 
 
@@ -124,13 +126,13 @@ def routed(records: DataFrame, schemas: dict[str, RecordSchema], clock: Column,
     record needed to replay it. ``batch`` sends without headers or partition
     hints, as a batch send does.
     """
-    checked = with_validation(records, schemas)
+    checked = with_validation(records, schemas, encoded="_encoded")
     valid = F.col("error").isNull()
     headers = M.empty_headers() if batch else M.message_headers(F.col("headers"))
     hint = None if batch else F.col("partition_hint")
     ts_ms = M.epoch_millis(clock)
     envelope = M.dlq_envelope_json(F.col("topic"), F.col("record_key"), F.col("value"), F.col("error"), ts_ms)
-    encoded = encode_by_subject(F.col("topic"), F.col("_payload"), schemas)
+    encoded = F.col("_encoded")
     return checked.select(
         F.when(valid, F.lit(PUBLISHED)).otherwise(F.lit(DEAD_LETTER)).alias("route"),
         "record_id",
@@ -378,3 +380,9 @@ SELECT record_id,
     CASE WHEN record_key IS NOT NULL AND record_key <> '' THEN record_key ELSE coalesce(value, '{}') END), 1, 8) AS UBIGINT) % 12 AS INTEGER)) AS partition
 FROM outbound_records
 """
+
+
+def dead_letter_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Dead letters per outbound topic and the first rule each failed record broke."""
+    recs = validated_records(spark, root).where(F.col("error").isNotNull())
+    return recs.groupBy("topic", F.col("error").alias("reason")).agg(F.count(F.lit(1)).alias("dead_letters"))

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.payload import parse_payload, validation_error
+from strata.functions.payload import add_validation, parse_payload
 from strata.plans.market_messages import TRADES_TOPIC, trade_rows
 from strata.plans.model import feature_columns, fit_cancel_model, p_cancel, with_instrument
 from strata.plans.publish import compiled_schemas
@@ -21,11 +21,8 @@ def score_messages(messages: DataFrame, model: PipelineModel, schemas, instrumen
     Stateless: works the same on a batch or a stream (the instrument
     dimension is a size-checked broadcast, a stream-static join).
     """
-    checked = (
-        messages.where(F.col("topic") == TRADES_TOPIC)
-        .withColumn("_payload", parse_payload(F.col("value")))
-        .where(validation_error(F.col("topic"), F.col("_payload"), schemas).isNull())
-    )
+    trades = messages.where(F.col("topic") == TRADES_TOPIC).withColumn("_payload", parse_payload(F.col("value")))
+    checked = add_validation(trades, schemas).where(F.col("error").isNull())
     features = feature_columns(with_instrument(trade_rows(checked), instruments))
     return p_cancel(model.transform(features)).select("message_id", "trade_id", "p_cancel")
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.payload import parse_payload, validation_error
+from strata.functions.payload import add_validation, parse_payload
 from strata.operators.layers import table_exists
 from strata.operators.merge import latest_per_key, merge_into
 from strata.plans.market_messages import MESSAGE_UPDATE_COLUMNS, TRADES_TOPIC, trade_rows
@@ -69,11 +69,8 @@ class SilverTradeSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.committed(batch_id):
             return
-        checked = (
-            batch.where(F.col("topic") == TRADES_TOPIC)
-            .withColumn("_payload", parse_payload(F.col("value")))
-            .withColumn("error", validation_error(F.col("topic"), F.col("_payload"), self.schemas))
-        )
+        trades = batch.where(F.col("topic") == TRADES_TOPIC).withColumn("_payload", parse_payload(F.col("value")))
+        checked = add_validation(trades, self.schemas)
         bad = checked.where(F.col("error").isNotNull()).drop("_payload").withColumnRenamed("error", "reason")
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
         msgs = trade_rows(checked.where(F.col("error").isNull())).withColumn("_msg_ts", F.col("produced_ts")).withColumn(

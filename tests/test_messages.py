@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from strata.functions import messages as M
-from strata.functions.payload import parse_payload, parse_record_schema, validation_error
+from strata.functions.payload import add_validation, parse_payload, parse_record_schema
 from strata.plans import publish
 
 # A made-up trade schema in the registry's record format.
@@ -28,8 +28,8 @@ GOOD = {"trade_id": "T1", "event_date": "2025-03-03", "side": "BUY", "quantity":
 def check(spark, values):
     schemas = {"t-value": parse_record_schema("t-value", 1, TRADE_SCHEMA)}
     df = spark.createDataFrame([(i, "t", v) for i, v in enumerate(values)], "id int, topic string, value string")
-    out = df.select("id", validation_error(F.col("topic"), parse_payload(F.col("value")), schemas).alias("e"))
-    return [r["e"] for r in out.orderBy("id").collect()]
+    out = add_validation(df.withColumn("_payload", parse_payload(F.col("value"))), schemas)
+    return [r["error"] for r in out.orderBy("id").collect()]
 
 
 def variant(**changes):
@@ -68,8 +68,8 @@ def test_invalid_records(spark):
 def test_unknown_subject_is_invalid(spark):
     schemas = {"t-value": parse_record_schema("t-value", 1, TRADE_SCHEMA)}
     df = spark.createDataFrame([("T", json.dumps(GOOD)), (" t", json.dumps(GOOD))], "topic string, value string")
-    out = df.select(validation_error(F.col("topic"), parse_payload(F.col("value")), schemas).alias("e")).collect()
-    assert all(r["e"] is not None for r in out)
+    out = add_validation(df.withColumn("_payload", parse_payload(F.col("value"))), schemas).collect()
+    assert all(r["error"] is not None for r in out)
 
 
 def test_key_and_headers(spark):
@@ -129,3 +129,9 @@ def test_schema_compatibility(spark, tiny):
     assert got[("ops.audit-value", 2)] == (False, ["ref", "reason"])
     assert got[("market.trades-value", 2)] == (True, [])
     assert got[("risk.positions-value", 2)] == (True, [])
+
+
+def test_dead_letter_reasons_add_up(spark, tiny):
+    reasons = publish.dead_letter_reasons(spark, tiny).groupBy("topic").sum("dead_letters").collect()
+    summary = {r["topic"]: r["dead_letters"] for r in publish.dlq_topic_summary(spark, tiny).collect()}
+    assert {r[0]: r[1] for r in reasons} == {t: n for t, n in summary.items() if n > 0}

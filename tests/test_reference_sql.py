@@ -38,6 +38,7 @@ BATCH_CASES = [
     (market_messages.schema_evolve, market_messages.EVOLVED_TRADES_SQL),
     (market_messages.silver_trades_from_messages, market_messages.TRADES_FROM_MESSAGES_SQL),
     (market_messages.silver_positions_from_messages, market_messages.POSITIONS_FROM_MESSAGES_SQL),
+    (market_messages.feed_validity_daily, market_messages.FEED_VALIDITY_SQL),
     (monitoring.delivery_counts, monitoring.DELIVERY_COUNTS_SQL),
     (monitoring.delivery_rates, monitoring.DELIVERY_RATES_SQL),
     (monitoring.slow_deliveries, monitoring.SLOW_DELIVERIES_SQL),
