@@ -141,14 +141,19 @@ def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def valid_topic_messages(spark: SparkSession, root: str, topic: str) -> tuple[DataFrame, DataFrame]:
-    """(valid, invalid) messages of ``topic`` under its latest schema; invalid carry ``error``.
+def checked_topic_messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """Messages of ``topic`` with ``_payload`` and ``error`` (null when valid under the latest schema).
 
     A null value counts as ``{}`` (so tombstones of topics with required fields are invalid).
     """
     schemas = compiled_schemas(spark, root)
     msgs = read_table(spark, root, "market_messages").where(F.col("topic") == topic)
-    checked = add_validation(msgs.withColumn("_payload", parse_payload(F.col("value"))), schemas)
+    return add_validation(msgs.withColumn("_payload", parse_payload(F.col("value"))), schemas)
+
+
+def valid_topic_messages(spark: SparkSession, root: str, topic: str) -> tuple[DataFrame, DataFrame]:
+    """(valid, invalid) messages of ``topic`` under its latest schema; invalid carry ``error``."""
+    checked = checked_topic_messages(spark, root, topic)
     return checked.where(F.col("error").isNull()), checked.where(F.col("error").isNotNull())
 
 
@@ -157,25 +162,69 @@ def quarantine(df: DataFrame, path: str) -> int:
     return layers.append(df.drop("_payload").withColumnRenamed("error", "reason"), path)
 
 
-def trade_rows(valid: DataFrame) -> DataFrame:
-    """Valid trade messages as trade book rows (price rounded half-up to 4 places)."""
+MESSAGE_COLUMNS = [
+    "message_id", "topic", "kafka_partition", "msg_offset", "msg_key", "value", "headers", "produced_ts", "landed_ts",
+]
+VALID_ROUTE = "valid"
+QUARANTINE_ROUTE = "quarantine"
+
+
+def stage_checked(
+    checked: DataFrame, typed: dict[str, Column], path: str, keep: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write validated messages once; return (typed valid rows, quarantined messages with reason).
+
+    ``checked`` carries ``_payload`` and ``error``. One write, partitioned by
+    route, stores the ``typed`` columns (plus ``keep`` message columns) of
+    valid messages and the raw message with its reason for invalid ones, so
+    the JSON is parsed and validated once however many later steps read the
+    result.
+    """
+    keep = ["message_id", "produced_ts"] + [c for c in (keep or []) if c not in ("message_id", "produced_ts")]
+    valid = F.col("error").isNull()
+    raw = [F.col(c) if c in keep else F.when(~valid, F.col(c)).alias(c) for c in MESSAGE_COLUMNS]
+    rows = checked.select(
+        *raw,
+        F.col("error").alias("reason"),
+        *[F.when(valid, e).alias(name) for name, e in typed.items()],
+        F.when(valid, F.lit(VALID_ROUTE)).otherwise(F.lit(QUARANTINE_ROUTE)).alias("route"),
+    )
+    layers.append(rows, path, partition_by=["route"])
+    staged = checked.sparkSession.read.parquet(path)
+    good = staged.where(F.col("route") == VALID_ROUTE).select(*keep, *typed)
+    bad = staged.where(F.col("route") == QUARANTINE_ROUTE).select(*MESSAGE_COLUMNS, "reason")
+    return good, bad
+
+
+def trade_fields() -> dict[str, Column]:
+    """Typed trade book columns from a valid trade payload (price rounded half-up to 4 places)."""
     p = F.col("_payload")
-    return valid.select(
-        "message_id", "produced_ts",
-        field_text(p, "trade_id").alias("trade_id"),
-        F.to_date(field_text(p, "event_date")).alias("event_date"),
-        field_text(p, "desk").alias("desk"),
-        field_text(p, "instrument").alias("instrument"),
-        field_text(p, "side").alias("side"),
-        F.variant_get(field_value(p, "quantity"), "$", "bigint").alias("quantity"),
-        decimal_18_4(field_text(p, "price")).alias("price"),
-        field_text(p, "currency").alias("currency"),
-        field_text(p, "venue").alias("venue"),
-        F.lit("LIVE").alias("status"),
-        F.col("produced_ts").alias("updated_ts"),
+    return {
+        "trade_id": field_text(p, "trade_id"),
+        "event_date": F.to_date(field_text(p, "event_date")),
+        "desk": field_text(p, "desk"),
+        "instrument": field_text(p, "instrument"),
+        "side": field_text(p, "side"),
+        "quantity": F.variant_get(field_value(p, "quantity"), "$", "bigint"),
+        "price": decimal_18_4(field_text(p, "price")),
+        "currency": field_text(p, "currency"),
+        "venue": field_text(p, "venue"),
+    }
+
+
+def as_book_rows(trades: DataFrame) -> DataFrame:
+    """Typed trade messages in the book's layout: new rows are LIVE, updated at production time."""
+    return trades.select(
+        "message_id", "produced_ts", *trade_fields(),
+        F.lit("LIVE").alias("status"), F.col("produced_ts").alias("updated_ts"),
     )
 
 
+def trade_rows(valid: DataFrame) -> DataFrame:
+    """Valid trade messages (with ``_payload``) as trade book rows."""
+    return as_book_rows(valid.select("message_id", "produced_ts", *[e.alias(n) for n, e in trade_fields().items()]))
+
+
 # Book columns a trade message overwrites (status is kept).
 MESSAGE_UPDATE_COLUMNS = ["desk", "instrument", "side", "quantity", "price", "currency", "venue", "updated_ts"]
 
@@ -188,9 +237,9 @@ def upsert_trade_messages(book: DataFrame, trades: DataFrame) -> DataFrame:
 
 def silver_trades_from_messages(spark: SparkSession, root: str) -> DataFrame:
     """Validate trade messages, quarantine the invalid, deduplicate and upsert into the trade book."""
-    valid, invalid = valid_topic_messages(spark, root, TRADES_TOPIC)
-    quarantine(invalid, new_path(spark, "quarantine/trade_messages"))
-    merged = upsert_trade_messages(read_book(spark, root), trade_rows(valid))
+    checked = checked_topic_messages(spark, root, TRADES_TOPIC)
+    valid, _ = stage_checked(checked, trade_fields(), new_path(spark, "staging/trade_messages"))
+    merged = upsert_trade_messages(read_book(spark, root), as_book_rows(valid))
     path = new_path(spark, "silver/trade_book")
     stats = layers.write_version(merged, path)
     layers.append(
@@ -208,23 +257,24 @@ def drop_retries(df: DataFrame, identity: list[str] = RETRY_IDENTITY) -> DataFra
     return latest_per_key(df, identity, [-F.col("message_id")])
 
 
-def silver_positions_from_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Valid position messages typed into silver rows, producer retries dropped."""
-    valid, invalid = valid_topic_messages(spark, root, POSITIONS_TOPIC)
-    quarantine(invalid, new_path(spark, "quarantine/position_messages"))
+def position_fields() -> dict[str, Column]:
+    """Typed position columns from a valid position payload; absent optional fields are null."""
     p = F.col("_payload")
-    typed = valid.select(
-        "message_id", *RETRY_IDENTITY,
-        field_text(p, "book").alias("book"),
-        field_text(p, "trade_id").alias("trade_id"),
-        field_text(p, "instrument").alias("instrument"),
-        F.variant_get(field_value(p, "position_value"), "$", "double").alias("position_value"),
-        field_text(p, "currency").alias("currency"),
-        F.try_to_timestamp(field_text(p, "event_timestamp")).alias("event_timestamp"),
-    )
-    return drop_retries(typed).select(
-        "message_id", "book", "trade_id", "instrument", "position_value", "currency", "event_timestamp"
-    )
+    return {
+        "book": field_text(p, "book"),
+        "trade_id": field_text(p, "trade_id"),
+        "instrument": field_text(p, "instrument"),
+        "position_value": F.variant_get(field_value(p, "position_value"), "$", "double"),
+        "currency": field_text(p, "currency"),
+        "event_timestamp": F.try_to_timestamp(field_text(p, "event_timestamp")),
+    }
+
+
+def silver_positions_from_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Valid position messages typed into silver rows, producer retries dropped, the invalid quarantined."""
+    checked = checked_topic_messages(spark, root, POSITIONS_TOPIC)
+    valid, _ = stage_checked(checked, position_fields(), new_path(spark, "staging/position_messages"), keep=RETRY_IDENTITY)
+    return drop_retries(valid).select("message_id", *position_fields())
 
 
 MAIN_TOPICS = [TRADES_TOPIC, QUOTES_TOPIC, POSITIONS_TOPIC]

@@ -54,16 +54,16 @@ def cancel_pipeline() -> Pipeline:
     regularised linear model on one-hot features generalises from small books
     where tree ensembles overfit.
     """
-    indexers = [
-        StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=[f"_{c}" for c in CATEGORICAL], outputCols=[f"_{c}_ix" for c in CATEGORICAL],
+        handleInvalid="keep", stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_ix" for c in CATEGORICAL], outputCols=[f"_{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"_{c}_oh" for c in CATEGORICAL], outputCol="_features")
     lr = LogisticRegression(labelCol="_label", featuresCol="_features", regParam=0.1, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=indexers + [encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def p_cancel(scored: DataFrame) -> DataFrame:
