@@ -248,10 +248,21 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return msgs.groupBy("topic", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("messages"))
 
 
+def value_digest(value: F.Column) -> F.Column:
+    """SHA-256 of a message value (null for a null value): a 32-byte stand-in for grouping by the text."""
+    return F.sha2(value, 256)
+
+
 def retry_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Producer retry copies per topic: groups of equal key, value and producer time."""
+    """Producer retry copies per topic: groups of equal key, value and producer time.
+
+    Values are grouped by their SHA-256 digest, so the shuffle carries 32
+    bytes per message instead of payloads of several kilobytes.
+    """
     msgs = read_table(spark, root, "market_messages")
-    groups = msgs.groupBy("topic", "msg_key", "value", "produced_ts").agg(F.count(F.lit(1)).alias("c"))
+    groups = msgs.groupBy("topic", "msg_key", value_digest(F.col("value")).alias("v"), "produced_ts").agg(
+        F.count(F.lit(1)).alias("c")
+    )
     return groups.groupBy("topic").agg(
         F.count_if(F.col("c") > 1).alias("duplicate_groups"),
         F.sum(F.col("c") - 1).cast("bigint").alias("extra_copies"),

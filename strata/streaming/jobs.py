@@ -203,12 +203,15 @@ def run_windowed(
     watermark_col: str = "produced_ts",
     delay: str = LATE_AFTER,
     slices: int = DEFAULT_SLICES,
+    span: str | None = None,
 ) -> DataFrame:
     """Replay messages through an append-mode windowed aggregation, then close the open windows.
 
     Windows the final watermark has passed were emitted by the stream; the
     rest (ending after it) are what a bounded replay leaves open, and are
-    computed by the same transformation over the whole input.
+    computed by the same transformation in batch. With ``span`` (the longest
+    a window or group can stretch over ``watermark_col``) that batch reads
+    only rows within ``span`` of the watermark; without it, all rows.
     """
     source = messages(spark, root)
     out = new_path(spark, f"stream/{name}")
@@ -217,21 +220,24 @@ def run_windowed(
         return _file_sink(transform(stream.withWatermark(watermark_col, delay)), out, checkpoint)
 
     run = replay(spark, source, "landed_ts", start, slices, name)
-    batch = transform(source)
-    emitted = spark.read.schema(batch.schema).parquet(out)
     wm = run.last_watermark
+    tail = source
+    if wm is not None and span is not None:
+        tail = source.where(F.col(watermark_col) >= F.lit(wm).cast("timestamp") - F.expr(f"INTERVAL {span}"))
+    batch = transform(tail)
+    emitted = spark.read.schema(batch.schema).parquet(out)
     still_open = batch if wm is None else batch.where(F.col(end_col) > F.lit(wm).cast("timestamp"))
     return emitted.unionByName(still_open)
 
 
 def stream_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Hourly on-time message counts per topic from the message stream."""
-    return run_windowed(spark, root, "hourly_topic_counts", hourly_topic_counts, "window_end")
+    return run_windowed(spark, root, "hourly_topic_counts", hourly_topic_counts, "window_end", span="1 hour")
 
 
 def stream_sliding(spark: SparkSession, root: str) -> DataFrame:
     """One-hour on-time message counts per topic, sliding every 15 minutes."""
-    return run_windowed(spark, root, "sliding_topic_counts", sliding_topic_counts, "window_end")
+    return run_windowed(spark, root, "sliding_topic_counts", sliding_topic_counts, "window_end", span="1 hour")
 
 
 def stream_session(spark: SparkSession, root: str) -> DataFrame:
@@ -241,12 +247,14 @@ def stream_session(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute OHLC bars of quote mid prices per instrument from the stream."""
-    return run_windowed(spark, root, "quote_bars", minute_bars, "window_end")
+    return run_windowed(spark, root, "quote_bars", minute_bars, "window_end", span="1 minute")
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Message stream with producer retry copies dropped (first copy kept); nothing dropped for lateness."""
-    out = run_windowed(spark, root, "first_copies", first_copies, "_closes", watermark_col="landed_ts", delay=RETRY_GAP)
+    out = run_windowed(
+        spark, root, "first_copies", first_copies, "_closes", watermark_col="landed_ts", delay=RETRY_GAP, span="1 minute"
+    )
     return out.drop("_closes")
 
 
@@ -283,9 +291,17 @@ def trade_quote_markout(spark: SparkSession, root: str, slices: int = DEFAULT_SL
         s = stream.withWatermark("produced_ts", LATE_AFTER)
         return _file_sink(build(s), out, checkpoint)
 
-    replay(spark, source, "landed_ts", start, slices, "markouts")
-    batch = build(source)
-    emitted = spark.read.schema(batch.schema).parquet(out)
+    run = replay(spark, source, "landed_ts", start, slices, "markouts")
+    wm = run.last_watermark
+    tail = source
+    if wm is not None:
+        # Trades a few minutes before the watermark may still wait in the join and
+        # aggregation state; their quotes lie at most the look-back before them.
+        tail = source.where(F.col("produced_ts") >= F.lit(wm).cast("timestamp") - F.expr("INTERVAL 12 MINUTES"))
+    batch = build(tail)
+    if wm is not None:
+        batch = batch.where(F.col("trade_ts") >= F.lit(wm).cast("timestamp") - F.expr("INTERVAL 11 MINUTES"))
+    emitted = spark.read.schema(build(source.limit(0)).schema).parquet(out)
     waiting = batch.join(emitted.select("trade_message_id"), "trade_message_id", "left_anti")
     return emitted.unionByName(waiting).drop("trade_ts")
 
