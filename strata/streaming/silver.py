@@ -10,8 +10,8 @@ result independent of how the stream is split, stopped or replayed:
   message arriving in a later batch cannot overwrite a newer one.
 * The silver table is partitioned by ``event_date`` (a key column), so a
   batch rewrites only the dates it touches: the current rows of those dates
-  are selected by a semi join (dynamic partition pruning), merged, staged
-  under the batch id and published with a dynamic partition overwrite. The
+  are read from their partitions alone, merged, staged under the batch id
+  and published with a dynamic partition overwrite. The
   batch id is then added to a commit log; a batch id already in the log is
   skipped, and a batch interrupted before its commit is simply merged again
   (newer-wins makes that idempotent).
@@ -33,6 +33,8 @@ from strata.sources.tables import read_table
 from strata.streaming.replay import DEFAULT_SLICES, replay
 
 TRACKING = ["_msg_ts", "_msg_id"]
+# Most trade dates one micro-batch may touch before its partitions are chosen by a join.
+MAX_TOUCHED_DATES = 10_000
 
 
 def newer_message(target, source):
@@ -66,6 +68,25 @@ class SilverTradeSink:
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.rows)
 
+    def touched_rows(self, dates: DataFrame) -> DataFrame:
+        """Current rows of the dates a batch touches, read from those partitions only.
+
+        Dates are few (bounded by the calendar), so they are fetched and used
+        as a literal partition filter; beyond ``MAX_TOUCHED_DATES`` the rows
+        are selected with a semi join instead.
+        """
+        found = [r[0] for r in dates.limit(MAX_TOUCHED_DATES + 1).collect()]
+        table = self.table()
+        if len(found) <= MAX_TOUCHED_DATES:
+            known = [d for d in found if d is not None]
+            cond = F.col("event_date").isin(known) if known else F.lit(False)
+            if len(known) < len(found):
+                cond = cond | F.col("event_date").isNull()
+            picked = table.where(cond)
+        else:
+            picked = table.join(dates, "event_date", "left_semi")
+        return picked.select(*BOOK_COLUMNS, *TRACKING)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.committed(batch_id):
             return
@@ -77,8 +98,7 @@ class SilverTradeSink:
             "_msg_id", F.col("message_id")
         )
         latest = latest_per_key(msgs, KEYS, [F.col("produced_ts"), F.col("message_id")]).select(*BOOK_COLUMNS, *TRACKING)
-        touched = latest.select("event_date").distinct()
-        current = self.table().join(touched, "event_date", "left_semi").select(*BOOK_COLUMNS, *TRACKING)
+        current = self.touched_rows(latest.select("event_date").distinct())
         merged = merge_into(
             current, latest, KEYS, update_columns=MESSAGE_UPDATE_COLUMNS + TRACKING, update_if=newer_message
         ).drop("_merge_action")
