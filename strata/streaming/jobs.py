@@ -357,15 +357,16 @@ def position_totals(df: DataFrame) -> DataFrame:
 def stream_stateful_agg(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Running totals per book that survive restarts: update-mode state, idempotent per batch id.
 
-    Each micro-batch's updated keys are written to ``updates/batch_id=<id>``
-    with overwrite, so a replayed batch id rewrites the same rows; the
-    current totals are the newest update of each key.
+    Each micro-batch's updated keys are appended under ``updates/batch_id=<id>``.
+    A replayed batch id recomputes the same updates from the checkpointed
+    state, so a second copy is identical; the current totals are the newest
+    update of each key.
     """
     source = messages(spark, root)
     updates = new_path(spark, "stream/position_totals_updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{updates}/batch_id={batch_id}")
 
     def start(stream: DataFrame, checkpoint: str):
         return (

@@ -10,22 +10,32 @@ result independent of how the stream is split, stopped or replayed:
   message arriving in a later batch cannot overwrite a newer one.
 * The silver table is partitioned by ``event_date`` (a key column), so a
   batch rewrites only the dates it touches: the current rows of those dates
-  are read from their partitions alone, merged, staged under the batch id
-  and published with a dynamic partition overwrite. The
-  batch id is then added to a commit log; a batch id already in the log is
-  skipped, and a batch interrupted before its commit is simply merged again
-  (newer-wins makes that idempotent).
+  are read from their partitions alone, merged, staged in a fresh attempt
+  folder of the batch id and published with a dynamic partition overwrite.
+  The batch id and attempt are then added to a commit log; a batch id
+  already in the log is skipped, and a batch interrupted before its commit
+  is simply merged again in a new attempt (newer-wins makes that
+  idempotent).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.payload import add_validation, parse_payload
 from strata.operators.layers import table_exists
 from strata.operators.merge import latest_per_key, merge_into
-from strata.plans.market_messages import MESSAGE_UPDATE_COLUMNS, TRADES_TOPIC, trade_rows
+from strata.plans.market_messages import (
+    MESSAGE_UPDATE_COLUMNS,
+    QUARANTINE_ROUTE,
+    TRADES_TOPIC,
+    as_book_rows,
+    stage_checked,
+    trade_fields,
+)
 from strata.plans.publish import compiled_schemas
 from strata.plans.trades import BOOK_COLUMNS, KEYS, read_book
 from strata.session import new_path
@@ -46,13 +56,12 @@ def newer_message(target, source):
 class SilverTradeSink:
     """A partitioned silver trade table fed by ``foreachBatch``."""
 
-    def __init__(self, spark: SparkSession, path: str, schemas, quarantine: str):
+    def __init__(self, spark: SparkSession, path: str, schemas):
         self.spark = spark
         self.path = path
         self.rows = f"{path}/rows"
         self.commits = f"{path}/_commits"
         self.staging = f"{path}/_staging"
-        self.quarantine = quarantine
         self.schemas = schemas
 
     def create(self, book: DataFrame) -> None:
@@ -90,31 +99,38 @@ class SilverTradeSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.committed(batch_id):
             return
+        attempt = f"{self.staging}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         trades = batch.where(F.col("topic") == TRADES_TOPIC).withColumn("_payload", parse_payload(F.col("value")))
         checked = add_validation(trades, self.schemas)
-        bad = checked.where(F.col("error").isNotNull()).drop("_payload").withColumnRenamed("error", "reason")
-        bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
-        msgs = trade_rows(checked.where(F.col("error").isNull())).withColumn("_msg_ts", F.col("produced_ts")).withColumn(
-            "_msg_id", F.col("message_id")
-        )
+        valid, _ = stage_checked(checked, trade_fields(), f"{attempt}/messages")
+        msgs = as_book_rows(valid).withColumn("_msg_ts", F.col("produced_ts")).withColumn("_msg_id", F.col("message_id"))
         latest = latest_per_key(msgs, KEYS, [F.col("produced_ts"), F.col("message_id")]).select(*BOOK_COLUMNS, *TRACKING)
         current = self.touched_rows(latest.select("event_date").distinct())
         merged = merge_into(
             current, latest, KEYS, update_columns=MESSAGE_UPDATE_COLUMNS + TRACKING, update_if=newer_message
         ).drop("_merge_action")
-        staged = f"{self.staging}/batch_id={batch_id}"
-        merged.write.mode("overwrite").partitionBy("event_date").parquet(staged)
+        merged.write.partitionBy("event_date").parquet(f"{attempt}/merged")
         (
-            self.spark.read.parquet(staged).write.mode("overwrite")
+            self.spark.read.parquet(f"{attempt}/merged").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(self.rows)
         )
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self.commits)
+        self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("append").parquet(
+            self.commits
+        )
+
+    def quarantined(self) -> DataFrame:
+        """Invalid messages of committed batches, with their reasons."""
+        attempts = [r["attempt"] for r in self.spark.read.parquet(self.commits).select("attempt").collect()]
+        if not attempts:
+            return self.spark.createDataFrame([], "reason string")
+        staged = self.spark.read.parquet(*[f"{a}/messages" for a in attempts])
+        return staged.where(F.col("route") == QUARANTINE_ROUTE)
 
 
 def stream_silver_upsert(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Upsert streamed trade messages into the silver trade book, batch by batch."""
     schemas = compiled_schemas(spark, root)
-    sink = SilverTradeSink(spark, new_path(spark, "silver/trade_book_streamed"), schemas, new_path(spark, "quarantine/trade_stream"))
+    sink = SilverTradeSink(spark, new_path(spark, "silver/trade_book_streamed"), schemas)
     sink.create(read_book(spark, root))
 
     def start(stream: DataFrame, checkpoint: str):
