@@ -151,17 +151,6 @@ def checked_topic_messages(spark: SparkSession, root: str, topic: str) -> DataFr
     return add_validation(msgs.withColumn("_payload", parse_payload(F.col("value"))), schemas)
 
 
-def valid_topic_messages(spark: SparkSession, root: str, topic: str) -> tuple[DataFrame, DataFrame]:
-    """(valid, invalid) messages of ``topic`` under its latest schema; invalid carry ``error``."""
-    checked = checked_topic_messages(spark, root, topic)
-    return checked.where(F.col("error").isNull()), checked.where(F.col("error").isNotNull())
-
-
-def quarantine(df: DataFrame, path: str) -> int:
-    """Write rejected messages with their reason."""
-    return layers.append(df.drop("_payload").withColumnRenamed("error", "reason"), path)
-
-
 MESSAGE_COLUMNS = [
     "message_id", "topic", "kafka_partition", "msg_offset", "msg_key", "value", "headers", "produced_ts", "landed_ts",
 ]

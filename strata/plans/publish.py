@@ -37,7 +37,6 @@ from strata.sources.tables import read_table
 
 PUBLISHED = "published"
 DEAD_LETTER = "dlq"
-MESSAGE_COLUMNS = ["record_id", "topic", "key", "value", "headers", "partition"]
 
 
 def resolved_schemas(spark: SparkSession, root: str) -> DataFrame:

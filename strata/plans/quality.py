@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import layers
 from strata.operators.quality import (
     expect_between,
     expect_in_set,
