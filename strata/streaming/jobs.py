@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.functions.ingest import stamp_ingest
 from strata.functions.payload import is_json_object
@@ -94,6 +95,44 @@ def book_sessions(df: DataFrame) -> DataFrame:
     return out.select("msg_key", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages")
 
 
+def sessions_by_bins(df: DataFrame, key: str, ts: str, gap_us: int) -> DataFrame:
+    """Sessions per key closed by a silence longer than ``gap_us`` (exactly ``gap_us`` stays), in batch.
+
+    Events are first summarised per key and gap-length time bin (first and
+    last time, count) with a partial aggregation. Two events in one bin are
+    less than a gap apart, so a session can only break between bins: the
+    per-key ordered window runs over at most one row per bin of the time
+    span, however many events a hot key has.
+    """
+    t = F.unix_micros(F.col(ts))
+    bins = df.groupBy(key, F.floor(t / F.lit(gap_us)).alias("_bin")).agg(
+        F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy(key).orderBy("_bin")
+    prev_hi = F.lag("_hi").over(w)
+    starts = bins.withColumn(
+        "_start", (prev_hi.isNull() | ((F.unix_micros("_lo") - F.unix_micros(prev_hi)) > F.lit(gap_us))).cast("int")
+    )
+    numbered = starts.withColumn("_sid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_sid").agg(
+        F.min("_lo").alias("session_start"),
+        F.timestamp_micros(F.unix_micros(F.max("_hi")) + F.lit(gap_us)).alias("session_end"),
+        F.count(F.lit(1)).alias("_bins"),
+        F.sum("_n").alias("messages"),
+    ).drop("_sid", "_bins")
+
+
+SESSION_GAP_US = 30 * 60 * 1_000_000
+
+
+def book_sessions_batch(df: DataFrame) -> DataFrame:
+    """``book_sessions`` for a bounded input, computed without sorting any key's events in one task."""
+    pos = on_time(df).where((F.col("topic") == POSITIONS_TOPIC) & F.col("msg_key").isNotNull())
+    return sessions_by_bins(pos, "msg_key", "produced_ts", SESSION_GAP_US).select(
+        "msg_key", "session_start", "session_end", "messages"
+    )
+
+
 def quote_mids(df: DataFrame) -> DataFrame:
     """On-time quotes with a text instrument and numeric bid and ask, with their mid price."""
     q = with_payload(on_time(df).where(F.col("topic") == QUOTES_TOPIC)).select(
@@ -204,6 +243,7 @@ def run_windowed(
     delay: str = LATE_AFTER,
     slices: int = DEFAULT_SLICES,
     span: str | None = None,
+    batch_transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replay messages through an append-mode windowed aggregation, then close the open windows.
 
@@ -212,6 +252,8 @@ def run_windowed(
     computed by the same transformation in batch. With ``span`` (the longest
     a window or group can stretch over ``watermark_col``) that batch reads
     only rows within ``span`` of the watermark; without it, all rows.
+    ``batch_transform`` replaces ``transform`` for that batch when a bounded
+    input allows a cheaper plan with the same result.
     """
     source = messages(spark, root)
     out = new_path(spark, f"stream/{name}")
@@ -224,7 +266,7 @@ def run_windowed(
     tail = source
     if wm is not None and span is not None:
         tail = source.where(F.col(watermark_col) >= F.lit(wm).cast("timestamp") - F.expr(f"INTERVAL {span}"))
-    batch = transform(tail)
+    batch = (batch_transform or transform)(tail)
     emitted = spark.read.schema(batch.schema).parquet(out)
     still_open = batch if wm is None else batch.where(F.col(end_col) > F.lit(wm).cast("timestamp"))
     return emitted.unionByName(still_open)
@@ -242,7 +284,7 @@ def stream_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_session(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per position book from the position stream (30-minute gap)."""
-    return run_windowed(spark, root, "book_sessions", book_sessions, "session_end")
+    return run_windowed(spark, root, "book_sessions", book_sessions, "session_end", batch_transform=book_sessions_batch)
 
 
 def quote_bars(spark: SparkSession, root: str) -> DataFrame:

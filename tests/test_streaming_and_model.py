@@ -74,3 +74,16 @@ def test_stream_scores_equal_batch_scores(spark, tiny, fitted):
     batch = score_messages(msgs, model, schemas, instruments)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_binned_sessions_equal_session_windows(spark):
+    from datetime import datetime, timedelta
+
+    base = datetime(2025, 3, 3)
+    minutes = [0, 10, 40, 70, 101, 131, 200, 230, 231, 400]  # gaps of exactly 30 minutes stay in one session
+    rows = [("hot", base + timedelta(minutes=m)) for m in minutes] + [("cold", base), ("cold", base + timedelta(hours=5))]
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    got = S.sessions_by_bins(df, "k", "ts", S.SESSION_GAP_US)
+    want = df.groupBy("k", F.session_window("ts", "30 minutes").alias("s")).agg(F.count(F.lit(1)).alias("messages"))
+    want = want.select("k", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
