@@ -31,7 +31,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 ACTION = "_merge_action"
 _SRC = "__src_"
@@ -57,12 +56,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return agg.select(*[F.col("__row")[c].alias(c) for c in cols])
 
 
-def latest_per_key_window(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Windowed form of ``latest_per_key`` (greatest ``order`` tuple wins)."""
-    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-
-
 def merge_into(
     target: DataFrame,
     source: DataFrame,
