@@ -59,9 +59,28 @@ def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None, max_records_per_file: int | None = None) -> int:
+def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    For outputs whose tasks each hold many partition values (aggregates
+    partitioned by date), every task would otherwise write a file into every
+    partition folder. The ``rebalance`` hint lets AQE hash rows by the
+    partition columns while splitting a hot value over several tasks and
+    merging small ones. It costs a shuffle, so raw landings already in
+    arrival order do not use it.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def append(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    max_records_per_file: int | None = None,
+    rebalance: bool = False,
+) -> int:
     """Append ``df`` to a Parquet table; returns the rows written, counted during the write."""
-    observed, obs = counted(df)
+    observed, obs = counted(rebalanced(df, partition_by) if rebalance else df)
     writer = observed.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -151,6 +170,7 @@ def write_gold(
     z_order_cols: list[str] | None = None,
     partition_by: list[str] | None = None,
     n_files: int | None = None,
+    rebalance: bool = False,
 ) -> TableStats:
     """Fully replace the gold table at ``path``: rows, schema and partitions.
 
@@ -161,6 +181,8 @@ def write_gold(
     spark = df.sparkSession
     if z_order_cols:
         df = zorder(df, z_order_cols, n_files or max(1, spark.sparkContext.defaultParallelism))
+    elif rebalance:
+        df = rebalanced(df, partition_by)
     observed, obs = counted(df)
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:

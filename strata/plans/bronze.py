@@ -88,7 +88,7 @@ def all_arrival_counts(msgs: DataFrame) -> DataFrame:
 def backfill(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
     (
-        df.write.mode("overwrite")
+        layers.rebalanced(df, [partition_col]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -108,7 +108,7 @@ def backfill_partitions(spark: SparkSession, root: str, first: str = BACKFILL_FI
     """
     msgs = read_table(spark, root, "market_messages")
     path = new_path(spark, "gold/daily_message_counts")
-    same_day_counts(msgs).write.partitionBy("produced_date").parquet(path)
+    layers.append(same_day_counts(msgs), path, partition_by=["produced_date"], rebalance=True)
     in_range = F.to_date("produced_ts").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     backfill(all_arrival_counts(msgs.where(in_range)), path, "produced_date")
     return spark.read.parquet(path).select("produced_date", "topic", "messages")

@@ -271,9 +271,9 @@ def gold_partitioned(spark: SparkSession, root: str) -> DataFrame:
     book = read_book(spark, root)
     path = new_path(spark, "gold/daily_trades_by_date")
     first = daily_trade_figures(book.where(F.col("event_date").between(F.lit("2025-03-03").cast("date"), F.lit("2025-03-16").cast("date"))))
-    layers.write_gold(first, path, partition_by=["event_date"])
+    layers.write_gold(first, path, partition_by=["event_date"], rebalance=True)
     second = daily_trade_figures(book.where(F.col("event_date").between(F.lit("2025-03-10").cast("date"), F.lit("2025-03-28").cast("date"))))
-    layers.write_gold(second, path, partition_by=["event_date"])
+    layers.write_gold(second, path, partition_by=["event_date"], rebalance=True)
     return spark.read.parquet(path).select(*GOLD_COLUMNS)
 
 
