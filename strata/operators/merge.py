@@ -128,3 +128,40 @@ def assert_unique_source(source: DataFrame, keys: list[str]) -> None:
     dup = duplicate_source_keys(source, keys).limit(1).collect()
     if dup:
         raise ValueError(f"merge source repeats key {dup[0].asDict()}")
+
+
+def apply_changes(
+    target: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    op: str = "op",
+    delete_ops: tuple[str, ...] = ("delete",),
+    carry: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Apply an ordered change feed to ``target``; the last change of each key decides.
+
+    ``changes`` holds the target's columns (except those in ``carry``) plus
+    ``op`` and the ``order`` columns; rows must have non-null keys. For each
+    key the change with the greatest ``order`` tuple wins: a delete op
+    removes every target row of the key; any other op leaves exactly one
+    row built from the change, with each ``carry`` column aggregated from
+    the key's existing target rows (null for new keys). Target rows of
+    unchanged keys stay as they are, repeats included.
+
+    The target is never shuffled whole for a small feed: the changed keys
+    are broadcast by AQE into an anti join (rows kept) and a semi join
+    (rows whose carried columns are needed).
+    """
+    carry = carry or {}
+    cols = target.columns
+    last = latest_per_key(changes, keys, order)
+    changed = last.select(*keys)
+    kept = target.join(changed, keys, "left_anti")
+    upserts = last.where(~F.col(op).isin(list(delete_ops)))
+    if carry:
+        carried = target.join(changed, keys, "left_semi").groupBy(*keys).agg(
+            *[expr.alias(name) for name, expr in carry.items()]
+        )
+        upserts = upserts.drop(*carry).join(carried, keys, "left")
+    return kept.unionByName(upserts.select(*cols))

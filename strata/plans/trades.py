@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import layers
 from strata.operators.layout import file_statistics
-from strata.operators.merge import latest_per_key, merge_into
+from strata.operators.merge import apply_changes, latest_per_key, merge_into
 from strata.session import new_path
 from strata.sources.tables import read_table
 
@@ -172,23 +172,18 @@ def cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     )
     layers.append(quarantine, new_path(spark, "quarantine/trade_changes"))
 
-    last = latest_per_key(changes.where(good).withColumn("op", op), KEYS, [F.col("seq"), F.col("change_id")])
-    book = read_book(spark, root)
-    changed_keys = last.select(*KEYS)
-    kept = book.join(changed_keys, KEYS, "left_anti")
-    venues = (
-        book.join(changed_keys, KEYS, "left_semi")
-        .groupBy(*KEYS)
-        .agg(F.min_by("venue", F.struct("updated_ts", "venue")).alias("venue"))
-    )
-    upserts = (
-        changes_as_book_rows(last.where(F.col("op") != "delete"))
-        .drop("venue")
-        .join(venues, KEYS, "left")
-        .select(*BOOK_COLUMNS)
+    new_book = apply_changes(
+        read_book(spark, root),
+        changes.where(good).select(
+            *[c for c in BOOK_COLUMNS if c not in ("venue", "updated_ts")],
+            F.col("changed_ts").alias("updated_ts"), op.alias("op"), "seq", "change_id",
+        ),
+        KEYS,
+        [F.col("seq"), F.col("change_id")],
+        carry={"venue": F.min_by("venue", F.struct("updated_ts", "venue"))},
     )
     path = new_path(spark, "silver/trade_book")
-    layers.append(kept.unionByName(upserts), path)
+    layers.append(new_book, path)
     return spark.read.parquet(path).select(*BOOK_COLUMNS)
 
 

@@ -94,3 +94,15 @@ def test_latest_per_key_breaks_ties_and_groups_nulls(spark):
     picked = latest_per_key(df, ["k"], [F.col("seq"), F.col("id")]).collect()
     got = {r["k"]: r["id"] for r in picked}
     assert got == {"a": 3, None: 4}
+
+
+def test_apply_changes_last_change_decides(spark):
+    from strata.operators.merge import apply_changes
+
+    target = spark.createDataFrame([(1, "x", 10), (1, "x", 10), (2, "y", 20), (3, "w", 30)], SCHEMA)
+    changes = spark.createDataFrame(
+        [(1, 11, "update", 1), (1, None, "delete", 2), (2, 21, "update", 1), (2, 22, "update", 2), (4, 40, "insert", 1)],
+        "k int, b int, op string, seq int",
+    )
+    out = apply_changes(target, changes, ["k"], [F.col("seq")], carry={"a": F.min("a")})
+    assert rows(out) == [(2, "y", 22), (3, "w", 30), (4, None, 40)]
