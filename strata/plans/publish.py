@@ -166,11 +166,17 @@ def dead_letters(spark: SparkSession, outbox: str) -> DataFrame:
 
 def send_counts(spark: SparkSession, outbox: str) -> DataFrame:
     """Records sent and failed per original topic, plus a total row with topic null."""
-    out = spark.read.parquet(outbox).select("original_topic", "route")
-    return out.rollup("original_topic").agg(
+    out = spark.read.parquet(outbox).select(F.col("original_topic").alias("topic"), "route")
+    per_topic = out.groupBy("topic").agg(
         F.count_if(F.col("route") == PUBLISHED).alias("sent"),
         F.count_if(F.col("route") == DEAD_LETTER).alias("failed"),
-    ).withColumnRenamed("original_topic", "topic")
+    )
+    total = per_topic.agg(
+        F.lit(None).cast("string").alias("topic"),
+        F.coalesce(F.sum("sent"), F.lit(0)).cast("bigint").alias("sent"),
+        F.coalesce(F.sum("failed"), F.lit(0)).cast("bigint").alias("failed"),
+    )
+    return per_topic.unionByName(total)
 
 
 def _publish_job(spark: SparkSession, root: str, batch: bool, clock: dt.datetime | None = None) -> DataFrame:

@@ -135,3 +135,14 @@ def test_dead_letter_reasons_add_up(spark, tiny):
     reasons = publish.dead_letter_reasons(spark, tiny).groupBy("topic").sum("dead_letters").collect()
     summary = {r["topic"]: r["dead_letters"] for r in publish.dlq_topic_summary(spark, tiny).collect()}
     assert {r[0]: r[1] for r in reasons} == {t: n for t, n in summary.items() if n > 0}
+
+
+def test_send_counts_add_up(spark, tiny):
+    schemas = publish.compiled_schemas(spark, tiny)
+    from strata.session import new_path
+
+    outbox = new_path(spark, "test/outbox")
+    n = publish.publish(spark.read.parquet(f"{tiny}/outbound_records.parquet"), schemas, outbox)
+    counts = {r["topic"]: (r["sent"], r["failed"]) for r in publish.send_counts(spark, outbox).collect()}
+    assert sum(counts[None]) == n
+    assert sum(s for t, (s, _) in counts.items() if t is not None) == counts[None][0]
