@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import round_trip_digests
+from strata.llm.mixing import mixed_sizes
+from strata.llm.neighbours import nearest_neighbours
+from strata.llm.quality_model import score_quality
 from strata.llm.quality_rules import apply_line_rules
 from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicates
@@ -61,3 +64,19 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     docs = documents(spark, root).select("doc_id", "text")
     return round_trip_digests(spark, docs, tokenizer_file("byte_bpe_50k.tiktoken")).drop("text")
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mixture of all sources, weighted 5, 2 and 1 in turn, takes from each document."""
+    return mixed_sizes(documents(spark, root), weights=(5, 2, 1), total_share=1.5, max_epochs=2.0)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside the held-out fold."""
+    return score_quality(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, count=10)
