@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import round_trip_digests
+from strata.llm.licenses import find_licenses, known_digests
 from strata.llm.mixing import mixed_sizes
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.quality_model import score_quality
@@ -80,3 +81,8 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, searched among all."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, count=10)
+
+
+def license_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Licence texts and licence notices found in every document."""
+    return find_licenses(documents(spark, root), known_digests(spark))

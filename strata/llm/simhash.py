@@ -88,16 +88,10 @@ def near_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     return one.join(other, ["part", "anchor"]).where((F.col("low") < F.col("high")) & (distance <= max_distance)).select("low", "high")
 
 
-def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3
-) -> DataFrame:
-    """One row per document: id, ``fingerprint`` and ``component_id``, the smallest id reachable over near pairs.
-
-    Null and empty texts share the fingerprint zero and are linked like any
-    others. Repeated rows stay repeated. Rows without an id take part, but a
-    component has a null ``component_id`` only if none of its rows has an id.
-    An empty table gives an empty result; other columns are not read.
-    """
+def _fingerprint_groups(
+    docs: DataFrame, id_column: str, text: str, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """Ids with fingerprints, and for each fingerprint its smallest id and the root of its component."""
     prints = stored(
         docs.select(
             F.col(quoted(id_column)).alias("_id"),
@@ -107,11 +101,49 @@ def near_duplicates(
     )
     smallest = prints.groupBy("fingerprint").agg(F.min("_id").alias("_smallest"))
     roots = connected_components(near_pairs(smallest.select("fingerprint"), max_distance))
-    rooted = smallest.join(roots, smallest.fingerprint == roots.node, "left").select(
+    return prints, smallest.join(roots, smallest.fingerprint == roots.node, "left").select(
         "fingerprint", "_smallest", F.coalesce("root", "fingerprint").alias("root")
     )
+
+
+def near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """One row per document: id, ``fingerprint`` and ``component_id``, the smallest id reachable over near pairs.
+
+    Null and empty texts share the fingerprint zero and are linked like any
+    others. Repeated rows stay repeated. Rows without an id take part, but a
+    component has a null ``component_id`` only if none of its rows has an id.
+    An empty table gives an empty result; other columns are not read.
+    """
+    prints, rooted = _fingerprint_groups(docs, id_column, text, shingle_words, max_distance)
     components = rooted.groupBy("root").agg(F.min("_smallest").alias("component_id"))
+    return prints.join(
+        rooted.join(components, "root").select("fingerprint", "component_id"), "fingerprint"
+    ).select(F.col("_id").alias(id_column), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """The documents with one row left of each component of ``near_duplicates``: that with the smallest id.
+
+    All columns pass through. Of repeated rows one stays, and a component
+    without any id keeps one of its rows. Fingerprints are computed once to
+    compare and once more to pick the rows, so that texts move only once.
+    """
+    _, rooted = _fingerprint_groups(docs, id_column, text, shingle_words, max_distance)
+    first = F.min(F.struct(F.col("_smallest").isNull(), F.col("_smallest").alias("id"), F.col("fingerprint").alias("print")))
+    chosen = rooted.groupBy("root").agg(first.alias("_first")).select(
+        F.col("_first.id").alias("_chosen_id"), F.col("_first.print").alias("_chosen_print")
+    )
     return (
-        prints.join(rooted.join(components, "root").select("fingerprint", "component_id"), "fingerprint")
-        .select(F.col("_id").alias(id_column), "fingerprint", "component_id")
+        docs.select(
+            F.struct(*(F.col(quoted(name)) for name in docs.columns)).alias("_doc"),
+            F.col(quoted(id_column)).alias("_id"),
+            fingerprint_column(F.col(quoted(text)), shingle_words).alias("_print"),
+        )
+        .join(chosen, F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_print") == F.col("_chosen_print")))
+        .dropDuplicates(["_id", "_print"])
+        .select("_doc.*")
     )
