@@ -8,8 +8,8 @@ primitive name, a union list (``["null", T]`` makes a field optional), an enum,
 or a primitive carrying a ``logicalType`` (``date``, ``timestamp-micros``).
 
 Resolution is a Spark aggregation (``latest_schemas``). The resolved schemas are
-metadata - one row per subject - so they are fetched once per job, behind an
-explicit size bound, and compiled into column expressions. Validation and
+metadata - one row per subject - so those of the topics a job reads are fetched
+once and compiled into column expressions. Validation and
 encoding then run as plain JVM expressions over ``VARIANT`` values: one pass,
 no shuffle, no Python in the per-row path.
 """
@@ -22,10 +22,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the number of subjects compiled into one validation
-# expression; a registry beyond it is refused rather than pulled to the driver.
-MAX_SUBJECTS = 5000
-
 # Integer variant types a JSON integer literal parses to.
 INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -124,10 +120,8 @@ def latest_schemas(registry: DataFrame) -> DataFrame:
 
 
 def fetch_schemas(schemas: DataFrame) -> dict[str, RecordSchema]:
-    """Pull resolved schemas (one row per subject) to the driver, size-checked."""
-    rows = schemas.select("subject", "version", "schema_json").limit(MAX_SUBJECTS + 1).collect()
-    if len(rows) > MAX_SUBJECTS:
-        raise ValueError(f"more than {MAX_SUBJECTS} subjects to compile; split the job by topic")
+    """Pull resolved schemas to the driver: one row for each subject that the job's topics have."""
+    rows = schemas.select("subject", "version", "schema_json").collect()
     return {r["subject"]: parse_record_schema(r["subject"], r["version"], r["schema_json"]) for r in rows}
 
 
@@ -136,9 +130,26 @@ def subject_of(topic: Column) -> Column:
     return F.concat(topic, F.lit("-value"))
 
 
+def parse_json(value: Column) -> Column:
+    """Parse JSON text to VARIANT; null unless the whole text is exactly one JSON value.
+
+    The parser alone stops after the first value. Here the text is read as an
+    array's first element, with its length behind it: anything that follows
+    the value breaks the array or moves the length.
+    """
+    length = F.char_length(value)
+    text = F.concat(F.lit("["), value, F.lit(","), length.cast("string"), F.lit("]"))
+    elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+
+    def alone(e: Column) -> Column:
+        return (F.size(e) == 2) & (F.try_variant_get(F.get(e, F.lit(1)), "$", "int") == length)
+
+    return F.get(F.filter(F.array(elements), alone), F.lit(0))[0]
+
+
 def parse_payload(value: Column) -> Column:
-    """Parse JSON text to VARIANT; a null value counts as ``{}``, bad JSON gives null."""
-    return F.try_parse_json(F.coalesce(value, F.lit("{}")))
+    """``parse_json`` of a message value; a null value counts as ``{}``."""
+    return parse_json(F.coalesce(value, F.lit("{}")))
 
 
 def field_value(payload: Column, name: str) -> Column:

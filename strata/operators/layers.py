@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.ingest import stamp_ingest
-from strata.operators.layout import compact, zorder
-from strata.operators.merge import ACTION
+from strata.operators.layout import compaction_plan, zorder
+from strata.operators.merge import ACTION, assert_unique_source, merge_into
 
 
 @dataclass
@@ -164,6 +164,55 @@ def create_silver(df: DataFrame, path: str) -> TableStats:
     return TableStats(rows_inserted=rows, files_written=len(data_files(spark, path)), write_duration_ms=elapsed)
 
 
+MERGE_LOG = (
+    "version int, batch_id string, rows_inserted bigint, rows_updated bigint, rows_deleted bigint,"
+    " files_written bigint, write_duration_ms double"
+)
+
+
+def merge_log(spark: SparkSession, table: str) -> DataFrame:
+    """What each load of a silver table did: its version, batch id and row counts."""
+    path = f"{table}/_loads"
+    return spark.read.schema(MERGE_LOG).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], MERGE_LOG)
+
+
+def read_silver(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of a silver table, or None before its first load."""
+    newest = merge_log(spark, table).agg(F.max("version")).first()[0]
+    return None if newest is None else spark.read.parquet(f"{table}/version={newest}")
+
+
+def write_silver(
+    source: DataFrame,
+    table: str,
+    keys: list[str],
+    batch_id: str,
+    target: DataFrame | None = None,
+    partition_by: list[str] | None = None,
+    **merge_options,
+) -> TableStats:
+    """Create a silver table from ``source``, or merge ``source`` into it; returns and logs the counts.
+
+    The first load writes every row as it is, whatever the merge options,
+    unless ``target`` gives the rows to start from. Later loads merge by
+    ``keys`` with the options of ``merge_into`` and write a new version.
+    A source that repeats a non-null key is refused. Applying a batch twice
+    is allowed and logged under the same ``batch_id``.
+    """
+    spark = source.sparkSession
+    version = (merge_log(spark, table).agg(F.max("version")).first()[0] or 0) + 1
+    path = f"{table}/version={version}"
+    current = read_silver(spark, table) if version > 1 else target
+    if current is None:
+        stats = create_silver(source, path)
+    else:
+        assert_unique_source(source, keys)
+        stats = write_version(merge_into(current, source, keys, **merge_options), path, partition_by)
+    entry = (version, batch_id, stats.rows_inserted, stats.rows_updated, stats.rows_deleted, stats.files_written, stats.write_duration_ms)
+    spark.createDataFrame([entry], MERGE_LOG).write.mode("append").parquet(f"{table}/_loads")
+    return stats
+
+
 def write_gold(
     df: DataFrame,
     path: str,
@@ -180,7 +229,7 @@ def write_gold(
     """
     spark = df.sparkSession
     if z_order_cols:
-        df = zorder(df, z_order_cols, n_files or max(1, spark.sparkContext.defaultParallelism))
+        df = zorder(df, z_order_cols, n_files)
     elif rebalance:
         df = rebalanced(df, partition_by)
     observed, obs = counted(df)
@@ -200,10 +249,10 @@ def write_gold(
 def compact_table(df: DataFrame, path: str, max_rows: int = 100_000) -> TableStats:
     """Rewrite ``df`` into a new folder as files of at most ``max_rows`` rows (over half of it each)."""
     spark = df.sparkSession
-    rows = df.count()
-    observed, obs = counted(compact(df, rows, max_rows))
+    tasks, file_rows = compaction_plan(df.count(), max_rows)
+    observed, obs = counted(df.repartition(tasks))
     start = time.perf_counter()
-    observed.write.mode("errorifexists").option("maxRecordsPerFile", max_rows).parquet(path)
+    observed.write.mode("errorifexists").option("maxRecordsPerFile", file_rows).parquet(path)
     elapsed = (time.perf_counter() - start) * 1000.0
     return TableStats(
         rows_inserted=int(obs.get.get("rows", 0)),

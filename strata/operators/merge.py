@@ -47,13 +47,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     deterministic. Implemented as a ``max_by`` aggregation rather than a
     ranked window: the aggregation is partial (map-side), so a hot key is
     reduced inside each task before the shuffle instead of being sorted whole
-    in one task.
+    in one task. The keys stay the grouping columns, so a later join on them
+    reuses the shuffle and filters on them reach the scan.
     """
     cols = df.columns
     packed = F.struct(*[F.col(c) for c in cols])
     rank_key = F.struct(*order)
     agg = df.groupBy(*keys).agg(F.max_by(packed, rank_key).alias("__row"))
-    return agg.select(*[F.col("__row")[c].alias(c) for c in cols])
+    return agg.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in cols])
 
 
 def merge_into(
@@ -69,7 +70,7 @@ def merge_into(
 
     ``source`` must have the target's columns (extra columns are ignored) and
     at most one row per non-null key. ``update_columns`` lists the columns a
-    matched row takes from the source (default: every non-key column); a
+    matched row takes from the source (none listed: every non-key column); a
     source null overwrites. Inserts take every source column. With
     ``delete_when_matched`` matched target rows are removed (labelled
     ``delete``; writers drop them after counting). ``update_if(target, source)``
@@ -77,7 +78,7 @@ def merge_into(
     accessors of target and source columns by name.
     """
     cols = target.columns
-    if update_columns is None:
+    if not update_columns:
         update_columns = [c for c in cols if c not in keys]
     unknown = [c for c in update_columns if c not in cols]
     if unknown:

@@ -12,9 +12,6 @@ from pyspark.sql.window import Window
 
 from strata.session import work_root
 
-# Rows of the (task, group) span table above which it is joined without a broadcast.
-MAX_SPAN_ROWS = 2_000_000
-
 
 def exact_percentiles(df: DataFrame, group: str, value: str, probs: dict[str, float]) -> DataFrame:
     """Continuous percentiles per group with linear interpolation between closest ranks.
@@ -44,10 +41,8 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: dict[str, fl
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).withColumn(
         "_n", F.sum("_cnt").over(Window.partitionBy("g"))
     )
-    n_spans = spans.limit(MAX_SPAN_ROWS + 1).count()
-    spans_side = F.broadcast(spans) if n_spans <= MAX_SPAN_ROWS else spans
     pos = F.col("_offset") + (F.col("_idx") - F.col("_first"))
-    placed = indexed.join(spans_side, ["_task", "g"]).withColumn("_pos", pos)
+    placed = indexed.join(spans, ["_task", "g"]).withColumn("_pos", pos)
     wanted = F.lit(False)
     for p in probs.values():
         rank = F.lit(p) * (F.col("_n") - 1)

@@ -35,7 +35,10 @@ def ingest_messages(spark: SparkSession, root: str, path: str, clock: dt.datetim
 def bronze_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     """Raw messages landed once in an empty bronze path, read back."""
     path = new_path(spark, "bronze/market_messages")
-    ingest_messages(spark, root, path)
+    rows = ingest_messages(spark, root, path)
+    spark.createDataFrame([(path, rows)], "path string, rows_written bigint").write.parquet(
+        new_path(spark, "metrics/bronze_ingest")
+    )
     return spark.read.parquet(path).select(*MESSAGE_COLUMNS, *INGEST_COLUMNS, "_source_file")
 
 

@@ -1,7 +1,7 @@
 """Jobs over raw broker messages: typing payloads into silver, schema drift and evolution.
 
 Messages carry JSON payloads in ``value``. Parsing is done once per row into a
-``VARIANT`` (``try_parse_json``); every field read afterwards is a JVM
+``VARIANT`` (``parse_json``); every field read afterwards is a JVM
 expression on that value, so a job touches each message once and never calls
 Python per row.
 """
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.payload import (
     DATE_PATTERN,
+    INTEGER_VARIANT_TYPES,
     UTC_TIMESTAMP_PATTERN,
     add_validation,
     field_text,
     field_value,
     is_json_object,
     json_type_name,
+    parse_json,
     parse_payload,
 )
 from strata.operators import layers
@@ -38,7 +40,7 @@ DRIFT_CUTOFF = "2025-03-17T00:00:00Z"
 def topic_messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Messages of one topic (exact name), with the parsed payload in ``_payload``."""
     msgs = read_table(spark, root, "market_messages").where(F.col("topic") == topic)
-    return msgs.withColumn("_payload", F.try_parse_json(F.col("value")))
+    return msgs.withColumn("_payload", parse_json(F.col("value")))
 
 
 def json_object_messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -46,6 +48,11 @@ def json_object_messages(spark: SparkSession, root: str, topic: str) -> DataFram
     return topic_messages(spark, root, topic).where(is_json_object(F.col("_payload")))
 
 
+def is_whole_or_text(payload: Column, name: str) -> Column:
+    """Whether a field is a JSON string or a number written without a fraction (``700.0`` has one)."""
+    return F.schema_of_variant(field_value(payload, name)).isin("STRING", *INTEGER_VARIANT_TYPES)
+
+
 def whole_number(text: Column) -> Column:
     """Text of a whole number as bigint; surrounding spaces or a fraction fail (null)."""
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
@@ -71,7 +78,7 @@ def silver_cast(spark: SparkSession, root: str) -> DataFrame:
     p = F.col("_payload")
     raw = {n: field_text(p, n) for n in ("quantity", "price", "event_date", "exec_ts")}
     typed = {
-        "quantity": whole_number(raw["quantity"]),
+        "quantity": F.when(is_whole_or_text(p, "quantity"), whole_number(raw["quantity"])),
         "price": decimal_18_4(raw["price"]),
         "event_date": iso_date(raw["event_date"]),
         "exec_ts": iso_utc_timestamp(raw["exec_ts"]),
@@ -124,7 +131,7 @@ def header_value(headers: Column, key: str) -> Column:
 
 def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
     """Trade messages read under the latest trade schema: defaults filled, unreadable rows flagged."""
-    schemas = compiled_schemas(spark, root)
+    schemas = compiled_schemas(spark, root, TRADES_TOPIC)
     latest = schemas.get(TRADES_TOPIC + "-value")
     msgs = json_object_messages(spark, root, TRADES_TOPIC)
     default = None
@@ -146,7 +153,7 @@ def checked_topic_messages(spark: SparkSession, root: str, topic: str) -> DataFr
 
     A null value counts as ``{}`` (so tombstones of topics with required fields are invalid).
     """
-    schemas = compiled_schemas(spark, root)
+    schemas = compiled_schemas(spark, root, topic)
     msgs = read_table(spark, root, "market_messages").where(F.col("topic") == topic)
     return add_validation(msgs.withColumn("_payload", parse_payload(F.col("value"))), schemas)
 
@@ -271,7 +278,7 @@ MAIN_TOPICS = [TRADES_TOPIC, QUOTES_TOPIC, POSITIONS_TOPIC]
 
 def feed_validity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC produced day and main topic: messages, valid and invalid under the latest schema, tombstones."""
-    schemas = compiled_schemas(spark, root)
+    schemas = compiled_schemas(spark, root, *MAIN_TOPICS)
     msgs = read_table(spark, root, "market_messages").where(F.col("topic").isin(MAIN_TOPICS))
     checked = add_validation(msgs.withColumn("_payload", parse_payload(F.col("value"))), schemas)
     error = F.col("error")

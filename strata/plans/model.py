@@ -18,7 +18,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.trades import broadcast_if_small
 from strata.session import new_path
 from strata.sources.tables import read_table
 
@@ -26,7 +25,7 @@ CATEGORICAL = ["desk", "side", "venue", "currency", "asset_class", "currency_cas
 
 
 def with_instrument(trades: DataFrame, instruments: DataFrame) -> DataFrame:
-    dim = broadcast_if_small(instruments.select("instrument", "asset_class", "lot_size"))
+    dim = instruments.select("instrument", "asset_class", "lot_size")
     return trades.join(dim, "instrument", "left")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 from strata.operators import layers
 from strata.operators.merge import latest_per_key
 from strata.operators.stats import exact_percentiles, top_k_per_group
-from strata.plans.trades import broadcast_if_small
 from strata.session import new_path
 from strata.sources.tables import read_table
 
@@ -21,7 +20,8 @@ from strata.sources.tables import read_table
 SLOW_DELIVERY_MS = 100.0
 MAIN_TOPICS = ["market.trades", "market.quotes", "risk.positions"]
 TOPIC_PARTITIONS = 12
-TOTAL = "__total__"
+# Group of all rows beside the groups of single topics, whose names follow a "=".
+TOTAL = "total"
 
 
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -30,8 +30,8 @@ def deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_total(df: DataFrame, group: str = "topic") -> DataFrame:
-    """Rows once under their own group and once under the total group (null in output)."""
-    return df.withColumn("_groups", F.array(F.col(group), F.lit(TOTAL))).withColumn(
+    """Rows once under their own group, marked with a leading "=", and once under ``TOTAL``."""
+    return df.withColumn("_groups", F.array(F.concat(F.lit("="), F.col(group)), F.lit(TOTAL))).withColumn(
         "_g", F.explode("_groups")
     ).drop("_groups")
 
@@ -116,7 +116,7 @@ def producer_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     totals = delivery_totals(d)
     delivered = _with_total(d.where(F.col("delivered")).select("topic", "latency_ms"))
     pct = exact_percentiles(delivered, "_g", "latency_ms", PERCENTILES).withColumn(
-        "topic", F.when(F.col("_g") == TOTAL, F.lit(None)).otherwise(F.col("_g"))
+        "topic", F.when(F.col("_g") != TOTAL, F.expr("substring(_g, 2)"))
     ).drop("_g")
     report = totals.join(pct, totals.topic.eqNullSafe(pct.topic), "left").select(
         totals.topic, "sent", "failed", "bytes_sent", "avg_latency_ms", "success_rate", "slow", "p50_ms", "p99_ms"
@@ -137,12 +137,12 @@ def latest_commits(spark: SparkSession, root: str) -> DataFrame:
 def _backlog(spark: SparkSession, root: str, positions: DataFrame, offset_col: str) -> DataFrame:
     """Messages of each position's topic partition beyond its offset.
 
-    The positions (one per group and topic partition) are broadcast after a
-    size check and every message is compared with the few positions of its
-    partition, followed by a partial count: no shuffle of the messages.
+    The positions are one row per group and topic partition, so adaptive
+    execution broadcasts them; every message is compared with the few
+    positions of its partition and counted inside its task.
     """
     msgs = read_table(spark, root, "market_messages").select("topic", "kafka_partition", "msg_offset")
-    pos = broadcast_if_small(positions.select("group_name", "topic", "kafka_partition", F.col(offset_col).alias("_at")))
+    pos = positions.select("group_name", "topic", "kafka_partition", F.col(offset_col).alias("_at"))
     beyond = msgs.join(pos, ["topic", "kafka_partition"]).where(F.col("msg_offset") > F.col("_at"))
     return beyond.groupBy("group_name", "topic", "kafka_partition").agg(F.count(F.lit(1)).alias("lag"))
 

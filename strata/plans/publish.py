@@ -6,7 +6,7 @@ encoded as broker messages (key, value, headers, partition) and invalid ones
 are wrapped in a dead-letter envelope for ``events.dlq``.
 
 The whole routing is one projection over the records: the schema registry is
-resolved once per job (one row per subject, size-checked) and compiled into
+resolved once per job (one row for each subject it needs) and compiled into
 JVM column expressions, so validation needs no join and no Python per row.
 Both outputs are written by a single job into one outbox table partitioned by
 route, which is also the shape a Kafka sink takes (one write with a per-row
@@ -16,6 +16,7 @@ route, which is also the shape a Kafka sink takes (one write with a per-row
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ from strata.functions.payload import (
     subject_of,
 )
 from strata.operators import layers
-from strata.plans.trades import broadcast_if_small
 from strata.session import new_path
 from strata.sources.tables import read_table
 
@@ -44,8 +44,23 @@ def resolved_schemas(spark: SparkSession, root: str) -> DataFrame:
     return latest_schemas(read_table(spark, root, "payload_schemas"))
 
 
-def compiled_schemas(spark: SparkSession, root: str) -> dict[str, RecordSchema]:
-    return fetch_schemas(resolved_schemas(spark, root))
+def repaired_topic(topic: Column) -> Column:
+    """A misspelt topic name trimmed and lower-cased."""
+    return F.lower(F.trim(topic))
+
+
+def compiled_schemas(spark: SparkSession, root: str, *topics: str) -> dict[str, RecordSchema]:
+    """Latest schemas of the given topics' subjects; without topics, of those that outbound records name.
+
+    Misspelt topics count under their repaired name too, as replays need it.
+    """
+    latest = resolved_schemas(spark, root)
+    if topics:
+        return fetch_schemas(latest.where(F.col("subject").isin([f"{topic}-value" for topic in topics])))
+    topics = read_table(spark, root, "outbound_records").select("topic").distinct()
+    spellings = F.array("topic", repaired_topic(F.col("topic")))
+    named = topics.select(F.explode(F.transform(spellings, subject_of)).alias("subject"))
+    return fetch_schemas(latest.join(named, "subject", "left_semi"))
 
 
 def with_validation(
@@ -94,7 +109,7 @@ def payload_encode(spark: SparkSession, root: str) -> DataFrame:
 def schema_resolve_latest(spark: SparkSession, root: str) -> DataFrame:
     """For every topic records name: its value subject and that subject's latest schema, or nulls."""
     topics = read_table(spark, root, "outbound_records").select("topic").distinct()
-    latest = broadcast_if_small(resolved_schemas(spark, root))
+    latest = resolved_schemas(spark, root)
     joined = topics.join(latest, subject_of(topics.topic) == latest.subject, "left")
     return joined.select(
         topics.topic, subject_of(topics.topic).alias("subject"), latest.version.cast("int").alias("version"), latest.schema_json
@@ -235,7 +250,7 @@ def repair(dead: DataFrame) -> DataFrame:
     """A dead letter as an outbound record again, with topic trimmed and lower-cased and key trimmed."""
     return dead.select(
         "record_id",
-        F.lower(F.trim(F.col("original_topic"))).alias("topic"),
+        repaired_topic(F.col("original_topic")).alias("topic"),
         F.trim(F.col("original_key")).alias("record_key"),
         F.col("payload").alias("value"),
         F.col("original_headers").alias("headers"),
@@ -243,25 +258,27 @@ def repair(dead: DataFrame) -> DataFrame:
     )
 
 
-def replay_dead_letters(spark: SparkSession, outbox: str, schemas: dict[str, RecordSchema], replay_log: str | None = None) -> DataFrame:
+def replay_dead_letters(spark: SparkSession, outbox: str, schemas: dict[str, RecordSchema]) -> DataFrame:
     """Repair and revalidate dead letters; re-publish those that now pass.
 
-    Dead letters already named in ``replay_log`` are skipped, so a record is
-    never replayed twice. Returns ``record_id, topic, replayed`` for the
-    dead letters considered.
+    Replays are appended to ``<outbox>-replays``, which is also the record of
+    what was replayed: publishing and remembering are one write, so a record
+    is never published twice, whenever a run stops. Returns ``record_id,
+    topic, replayed`` for the dead letters this run considered.
     """
+    replays = f"{outbox}-replays"
     dead = dead_letters(spark, outbox)
-    if replay_log and layers.table_exists(spark, replay_log):
-        dead = dead.join(spark.read.parquet(replay_log).select("record_id"), "record_id", "left_anti")
-    repaired = repair(dead)
-    replay_box = new_path(spark, "outbox/replay")
-    publish(repaired, schemas, replay_box)
-    result = spark.read.parquet(replay_box).select(
+    if layers.table_exists(spark, replays):
+        done = published_messages(spark, replays).select("record_id")
+        dead = dead.join(done, "record_id", "left_anti")
+    run = f"{replays}/run={uuid.uuid4().hex[:12]}"
+    publish(repair(dead), schemas, run)
+    return spark.read.schema(REPLAY_COLUMNS).parquet(run).select(
         "record_id", F.col("original_topic").alias("topic"), (F.col("route") == PUBLISHED).alias("replayed")
     )
-    if replay_log:
-        layers.append(result.where("replayed").select("record_id"), replay_log)
-    return result
+
+
+REPLAY_COLUMNS = "record_id bigint, original_topic string, route string"
 
 
 def dlq_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +286,7 @@ def dlq_replay(spark: SparkSession, root: str) -> DataFrame:
     schemas = compiled_schemas(spark, root)
     outbox = new_path(spark, "outbox/records")
     publish(read_table(spark, root, "outbound_records"), schemas, outbox)
-    return replay_dead_letters(spark, outbox, schemas, replay_log=new_path(spark, "outbox/replay_log"))
+    return replay_dead_letters(spark, outbox, schemas)
 
 
 # Reference SQL (DuckDB dialect). ``validity_ctes`` restates the validation

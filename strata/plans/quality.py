@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,30 +82,31 @@ def expectation_suite(spark: SparkSession, root: str) -> DataFrame:
 def quality_gate(spark: SparkSession, root: str, min_pass_rate: float = MIN_PASS_RATE) -> DataFrame:
     """Check positions row by row before loading; quarantine failures; refuse a load below the pass rate.
 
-    Rows are written once, partitioned by ``passed``: the ``passed=true``
-    part is the silver load and ``passed=false`` the quarantine with reasons.
-    The pass rate is counted during that write; the load is recorded as
-    accepted or refused in the gate's load log, which readers consult before
-    using the silver part.
+    The pass rate is counted first. Failing rows then go to quarantine with
+    their reasons either way; passing rows reach silver only if the rate is
+    high enough, so a refused load leaves nothing there. The decision and its
+    counts are kept in the gate's load log.
     """
-    rules = row_rules()
-    checked = positions(spark, root).withColumn("failed_rules", failed_rules(rules)).withColumn(
-        "passed", F.size("failed_rules") == 0
-    )
-    obs = Observation("gate")
-    observed = checked.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if("passed").alias("passed"))
     gate = new_path(spark, "gate/risk_positions")
-    observed.write.partitionBy("passed").parquet(f"{gate}/rows")
-    m = obs.get
-    rows, passed = int(m.get("rows", 0)), int(m.get("passed", 0))
-    rate = passed / rows if rows else 0.0
-    accepted = rows > 0 and rate >= min_pass_rate
+    return gated_load(positions(spark, root), row_rules(), min_pass_rate, gate).select(
+        "position_id", "failed_rules", "passed", "pass_rate"
+    )
+
+
+def gated_load(rows: DataFrame, rules: list, min_pass_rate: float, gate: str) -> DataFrame:
+    """Load ``rows`` into ``<gate>/silver`` if enough pass; returns them with their verdicts."""
+    spark = rows.sparkSession
+    checked = rows.withColumn("failed_rules", failed_rules(rules)).withColumn("passed", F.size("failed_rules") == 0)
+    total, passed = checked.agg(F.count(F.lit(1)), F.count_if("passed")).first()
+    rate = passed / total if total else 0.0
+    accepted = total > 0 and rate >= min_pass_rate
+    checked.where(~F.col("passed")).drop("passed").write.parquet(f"{gate}/quarantine")
+    if accepted:
+        checked.where("passed").drop("passed", "failed_rules").write.parquet(f"{gate}/silver")
     spark.createDataFrame(
-        [(f"{gate}/rows/passed=true", rows, passed, rate, accepted)],
-        "silver_path string, rows bigint, passed bigint, pass_rate double, loaded boolean",
+        [(total, passed, rate, accepted)], "rows bigint, passed bigint, pass_rate double, loaded boolean"
     ).write.parquet(f"{gate}/loads")
-    out = spark.read.parquet(f"{gate}/rows")
-    return out.select("position_id", "failed_rules", F.col("passed").cast("boolean").alias("passed"), F.lit(rate).cast("double").alias("pass_rate"))
+    return checked.withColumn("pass_rate", F.lit(rate).cast("double"))
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import layers
-from strata.operators.layout import file_statistics
+from strata.operators.layout import file_statistics, zorder
 from strata.operators.merge import apply_changes, latest_per_key, merge_into
 from strata.session import new_path
 from strata.sources.tables import read_table
@@ -28,8 +29,6 @@ BOOK_COLUMNS = [
 # Columns a matched book row takes from the latest change (venue is kept).
 CHANGE_COLUMNS = ["desk", "instrument", "side", "quantity", "price", "currency", "status", "updated_ts"]
 GOLD_KEYS = ["desk", "instrument", "event_date"]
-# Reference attributes of an instrument dimension that fits in a broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def normalised_op() -> F.Column:
@@ -75,9 +74,11 @@ def _write_and_read(spark: SparkSession, merged: DataFrame, name: str) -> tuple[
 
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the latest insert/update per key into the trade book; returns the new version."""
-    merged = upsert_changes(read_book(spark, root), upsert_source(spark, root))
-    table, _ = _write_and_read(spark, merged, "silver/trade_book")
-    return table
+    table = new_path(spark, "silver/trade_book")
+    layers.write_silver(
+        upsert_source(spark, root), table, KEYS, "corrections", target=read_book(spark, root), update_columns=CHANGE_COLUMNS
+    )
+    return layers.read_silver(spark, table).select(*BOOK_COLUMNS)
 
 
 def merge_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +134,12 @@ def merge_replay(spark: SparkSession, root: str) -> DataFrame:
     replay inserts them once more.
     """
     source = upsert_source(spark, root)
-    first, _ = _write_and_read(spark, upsert_changes(read_book(spark, root), source), "silver/trade_book")
-    second, _ = _write_and_read(spark, upsert_changes(first, source), "silver/trade_book")
-    return second
+    table = new_path(spark, "silver/trade_book")
+    for _ in range(2):
+        layers.write_silver(
+            source, table, KEYS, "corrections", target=read_book(spark, root), update_columns=CHANGE_COLUMNS
+        )
+    return layers.read_silver(spark, table).select(*BOOK_COLUMNS)
 
 
 def merge_composite_key(spark: SparkSession, root: str) -> DataFrame:
@@ -196,9 +200,9 @@ SILVER_CREATE_COLUMNS = [
 def silver_create(spark: SparkSession, root: str) -> DataFrame:
     """First write of a silver table from the inserted trades: every row as it is."""
     inserts = read_table(spark, root, "trade_changes").where(normalised_op() == "insert").select(*SILVER_CREATE_COLUMNS)
-    path = new_path(spark, "silver/trades_created")
-    layers.create_silver(inserts, path)
-    return spark.read.parquet(path).select(*SILVER_CREATE_COLUMNS)
+    table = new_path(spark, "silver/trades_created")
+    layers.write_silver(inserts, table, KEYS, "first load")
+    return layers.read_silver(spark, table).select(*SILVER_CREATE_COLUMNS)
 
 
 def silver_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -208,19 +212,13 @@ def silver_dedup(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(changes, KEYS, [F.col("seq"), F.col("change_id")])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a dimension only after checking it is within ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def silver_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Trade rows with their instrument's reference attributes; unmatched trades kept."""
     book = read_book(spark, root)
     dim = read_table(spark, root, "instruments").select(
         "instrument", "asset_class", F.col("currency").alias("ref_currency"), "lot_size", "active"
     )
-    return book.join(broadcast_if_small(dim), "instrument", "left").select(
+    return book.join(dim, "instrument", "left").select(
         *BOOK_COLUMNS, "asset_class", "ref_currency", "lot_size", "active"
     )
 
@@ -280,13 +278,11 @@ def gold_daily_trade_summary(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*GOLD_COLUMNS)
 
 
-def zorder_cluster(spark: SparkSession, root: str, n_files: int = 8) -> DataFrame:
+def zorder_cluster(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the trade book clustered on desk, instrument and event_date; write per-file stats."""
-    from strata.operators.layout import zorder
-
     book = read_book(spark, root)
     path = new_path(spark, "silver/trade_book_clustered")
-    layers.append(zorder(book, GOLD_KEYS, n_files), path)
+    layers.append(zorder(book, GOLD_KEYS), path)
     stats_path = new_path(spark, "silver/trade_book_clustered_file_stats")
     file_statistics(spark.read.parquet(path), GOLD_KEYS).write.parquet(stats_path)
     return spark.read.parquet(path).select(*BOOK_COLUMNS)
@@ -294,19 +290,37 @@ def zorder_cluster(spark: SparkSession, root: str, n_files: int = 8) -> DataFram
 
 def gold_bulk_export(spark: SparkSession, root: str, max_rows_per_file: int = 50_000) -> DataFrame:
     """Export the daily figures as header CSV files plus a row-count manifest."""
-    figures = daily_trade_figures(read_book(spark, root))
     path = new_path(spark, "export/daily_trades_csv")
-    figures.write.option("header", True).option("maxRecordsPerFile", max_rows_per_file).csv(path)
-    manifest = (
-        spark.read.option("header", True).schema(figures.schema).csv(path)
-        .groupBy(F.col("_metadata.file_name").alias("file"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    figures = daily_trade_figures(read_book(spark, root))
+    manifest = export_csv(figures, path, max_rows_per_file)
     manifest_path = new_path(spark, "export/daily_trades_manifest")
-    manifest.coalesce(1).write.option("header", True).csv(manifest_path)
+    manifest.write.option("header", True).csv(manifest_path)
     return spark.read.option("header", True).schema("file string, rows bigint").csv(manifest_path)
 
 
+# Quotes are doubled, outer spaces kept, and null is \N, which tells it from empty text.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def export_csv(df: DataFrame, path: str, max_rows_per_file: int) -> DataFrame:
+    """Write CSV files that read back equal; returns rows per file."""
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", max_rows_per_file).csv(path)
+    back = read_csv_export(df.sparkSession, path, df.schema)
+    return back.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of an export, equal to those written."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+
+
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Rolling seven-day trade features per instrument and date, plus a latest-per-instrument lookup.
 
@@ -440,7 +454,7 @@ SELECT b.* FROM trade_book b
 WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.trade_id = b.trade_id AND l.event_date = b.event_date)
 UNION ALL
 SELECT l.trade_id, l.event_date, l.desk, l.instrument, l.side, l.quantity, l.price, l.currency,
-  (SELECT min(b.venue) FROM trade_book b WHERE b.trade_id = l.trade_id AND b.event_date = l.event_date) AS venue,
+  (SELECT arg_min(b.venue, (b.updated_ts, b.venue)) FROM trade_book b WHERE b.trade_id = l.trade_id AND b.event_date = l.event_date) AS venue,
   l.status, l.changed_ts AS updated_ts
 FROM last l WHERE l.op <> 'delete'
 """

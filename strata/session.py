@@ -91,15 +91,3 @@ def new_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the work root for one table or checkpoint."""
     root = work_root(spark).rstrip("/")
     return f"{root}/strata/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str | None:
-    """Filesystem path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        stripped = uri[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)

@@ -14,6 +14,7 @@ replay ends (those ending after the final watermark).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.ingest import stamp_ingest
-from strata.functions.payload import is_json_object
+from strata.functions.payload import is_json_object, parse_json
 from strata.operators.merge import latest_per_key
 from strata.session import new_path
 from strata.sources.tables import read_table
-from strata.streaming.replay import DEFAULT_SLICES, replay
+from strata.streaming.replay import LANDING_PERIOD, replay
 
 LATE_AFTER = "10 minutes"
 LATE_AFTER_US = 10 * 60 * 1_000_000
@@ -50,7 +51,7 @@ def late(df: DataFrame) -> DataFrame:
 
 def with_payload(df: DataFrame) -> DataFrame:
     """Messages whose value parses as a JSON object, with it parsed into ``_p``."""
-    parsed = df.withColumn("_p", F.try_parse_json("value"))
+    parsed = df.withColumn("_p", parse_json(F.col("value")))
     return parsed.where(is_json_object(F.col("_p")))
 
 
@@ -165,9 +166,11 @@ def first_copies(df: DataFrame) -> DataFrame:
 
     Copies land within 30 seconds of the first, so a group is a session of
     landing times with a 30-second gap; the session window on the arrival
-    column makes the state expire once no copy can still arrive.
+    column makes the state expire once no copy can still arrive. State holds
+    a digest of the value, not the text.
     """
-    g = df.groupBy("topic", "msg_key", "value", "produced_ts", F.session_window("landed_ts", RETRY_GAP).alias("s")).agg(
+    copies = df.withColumn("_digest", F.sha2("value", 256))
+    g = copies.groupBy("topic", "msg_key", "_digest", "produced_ts", F.session_window("landed_ts", RETRY_GAP).alias("s")).agg(
         F.min("message_id").alias("message_id")
     )
     return g.select("message_id", "topic", "msg_key", "produced_ts", F.col("s.end").alias("_closes"))
@@ -192,9 +195,19 @@ def quote_side(df: DataFrame) -> DataFrame:
 
 
 def trade_quote_pairs(trades: DataFrame, quotes: DataFrame, seconds: int) -> DataFrame:
-    """Trades joined to quotes of the same instrument produced up to ``seconds`` before them."""
+    """Trades joined to quotes of the same instrument produced up to ``seconds`` before them.
+
+    Both sides also carry a time bucket of that length, so that a hot
+    instrument spreads over tasks. A trade looks back no further than one
+    bucket: each quote therefore stands in its own bucket and in the next.
+    """
+    bucket = seconds * 1_000_000
+    trades = trades.withColumn("_bucket", F.floor(F.unix_micros("trade_ts") / bucket))
+    own = F.floor(F.unix_micros("quote_ts") / bucket)
+    quotes = quotes.withColumn("_q_bucket", F.explode(F.array(own, own + 1)))
     cond = (
         (F.col("instrument") == F.col("q_instrument"))
+        & (F.col("_bucket") == F.col("_q_bucket"))
         & (F.col("quote_ts") >= F.col("trade_ts") - F.expr(f"INTERVAL {seconds} SECONDS"))
         & (F.col("quote_ts") <= F.col("trade_ts"))
     )
@@ -202,12 +215,12 @@ def trade_quote_pairs(trades: DataFrame, quotes: DataFrame, seconds: int) -> Dat
 
 
 def markouts(pairs: DataFrame) -> DataFrame:
-    """Per trade: the latest quote in the look-back (ties to the highest id) and slippage from its mid."""
+    """Per trade: the latest quote in the look-back (ties to the highest id) and slippage from its mid (null for a mid of 0)."""
     best = pairs.groupBy("trade_message_id", "trade_ts", "price", "side").agg(
         F.max_by(F.struct("quote_message_id", "bid", "ask"), F.struct("quote_ts", "quote_message_id")).alias("q")
     )
     mid = (F.col("q.bid") + F.col("q.ask")) / 2
-    bps = (F.col("price") - mid) / mid * 10000
+    bps = F.try_divide(F.col("price") - mid, mid) * 10000
     return best.select(
         "trade_message_id", "trade_ts", F.col("q.quote_message_id").alias("quote_message_id"), mid.alias("mid"),
         F.when(F.col("side") == "SELL", -bps).otherwise(bps).alias("slippage_bps"),
@@ -222,6 +235,12 @@ def markout_quotes(df: DataFrame) -> DataFrame:
     return quote_side(df).where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
 
 
+def after_last_session(source: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Messages of each book after the last event of its last finished session."""
+    last = sessions.groupBy("msg_key").agg((F.max("session_end") - F.expr(f"INTERVAL {SESSION_GAP}")).alias("_last"))
+    return source.join(last, "msg_key", "left").where("_last IS NULL OR produced_ts > _last").drop("_last")
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "market_messages")
 
@@ -241,9 +260,10 @@ def run_windowed(
     end_col: str,
     watermark_col: str = "produced_ts",
     delay: str = LATE_AFTER,
-    slices: int = DEFAULT_SLICES,
+    period: dt.timedelta = LANDING_PERIOD,
     span: str | None = None,
     batch_transform: Callable[[DataFrame], DataFrame] | None = None,
+    unfinished: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replay messages through an append-mode windowed aggregation, then close the open windows.
 
@@ -251,7 +271,8 @@ def run_windowed(
     rest (ending after it) are what a bounded replay leaves open, and are
     computed by the same transformation in batch. With ``span`` (the longest
     a window or group can stretch over ``watermark_col``) that batch reads
-    only rows within ``span`` of the watermark; without it, all rows.
+    only rows within ``span`` of the watermark. Where no such bound exists,
+    ``unfinished(source, emitted)`` picks the rows that open windows can hold.
     ``batch_transform`` replaces ``transform`` for that batch when a bounded
     input allows a cheaper plan with the same result.
     """
@@ -261,13 +282,15 @@ def run_windowed(
     def start(stream: DataFrame, checkpoint: str):
         return _file_sink(transform(stream.withWatermark(watermark_col, delay)), out, checkpoint)
 
-    run = replay(spark, source, "landed_ts", start, slices, name)
+    run = replay(spark, source, "landed_ts", start, period, name)
     wm = run.last_watermark
     tail = source
     if wm is not None and span is not None:
         tail = source.where(F.col(watermark_col) >= F.lit(wm).cast("timestamp") - F.expr(f"INTERVAL {span}"))
+    emitted = spark.read.schema((batch_transform or transform)(source).schema).parquet(out)
+    if wm is not None and unfinished is not None:
+        tail = unfinished(source, emitted)
     batch = (batch_transform or transform)(tail)
-    emitted = spark.read.schema(batch.schema).parquet(out)
     still_open = batch if wm is None else batch.where(F.col(end_col) > F.lit(wm).cast("timestamp"))
     return emitted.unionByName(still_open)
 
@@ -284,7 +307,10 @@ def stream_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_session(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per position book from the position stream (30-minute gap)."""
-    return run_windowed(spark, root, "book_sessions", book_sessions, "session_end", batch_transform=book_sessions_batch)
+    return run_windowed(
+        spark, root, "book_sessions", book_sessions, "session_end",
+        batch_transform=book_sessions_batch, unfinished=after_last_session,
+    )
 
 
 def quote_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +326,7 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("_closes")
 
 
-def stream_interval_join(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def stream_interval_join(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """Streamed trades joined to streamed quotes of the same instrument produced up to 5 s before."""
     source = messages(spark, root)
     out = new_path(spark, "stream/trade_quote_pairs")
@@ -311,11 +337,11 @@ def stream_interval_join(spark: SparkSession, root: str, slices: int = DEFAULT_S
         pairs = trade_quote_pairs(trade_side(s), quote_side(s), INTERVAL_JOIN_SECONDS).select(*cols)
         return _file_sink(pairs, out, checkpoint)
 
-    replay(spark, source, "landed_ts", start, slices, "trade_quote_pairs")
+    replay(spark, source, "landed_ts", start, period, "trade_quote_pairs")
     return spark.read.schema("trade_message_id bigint, quote_message_id bigint, instrument string").parquet(out)
 
 
-def trade_quote_markout(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def trade_quote_markout(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """For each streamed trade, the latest quote of its instrument in the prior minute and the slippage.
 
     A stream-stream interval join feeds an append-mode aggregation keyed by
@@ -333,7 +359,7 @@ def trade_quote_markout(spark: SparkSession, root: str, slices: int = DEFAULT_SL
         s = stream.withWatermark("produced_ts", LATE_AFTER)
         return _file_sink(build(s), out, checkpoint)
 
-    run = replay(spark, source, "landed_ts", start, slices, "markouts")
+    run = replay(spark, source, "landed_ts", start, period, "markouts")
     wm = run.last_watermark
     tail = source
     if wm is not None:
@@ -348,7 +374,7 @@ def trade_quote_markout(spark: SparkSession, root: str, slices: int = DEFAULT_SL
     return emitted.unionByName(waiting).drop("trade_ts")
 
 
-def stream_late_data(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def stream_late_data(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """Messages the ten-minute lateness rule drops, per topic with their delay; counted per micro-batch."""
     source = messages(spark, root)
     out = new_path(spark, "stream/late_messages")
@@ -359,7 +385,7 @@ def stream_late_data(spark: SparkSession, root: str, slices: int = DEFAULT_SLICE
         observed = rows.observe("late_rows", F.count(F.lit(1)).alias("rows"))
         return _file_sink(observed, out, checkpoint)
 
-    run = replay(spark, source, "landed_ts", start, slices, "late_messages")
+    run = replay(spark, source, "landed_ts", start, period, "late_messages")
     per_batch = [(i, int(m.get("rows", 0))) for i, m in enumerate(run.observed("late_rows"))]
     spark.createDataFrame(per_batch, "batch int, rows bigint").write.parquet(counts)
     return spark.read.schema("message_id bigint, topic string, delay_s double").parquet(out)
@@ -375,7 +401,7 @@ MESSAGE_COLUMNS = [
 ]
 
 
-def stream_bronze_ingest(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """Checkpointed raw append of the message stream to bronze; each message exactly once across restarts."""
     source = messages(spark, root)
     out = new_path(spark, "bronze/market_messages_stream")
@@ -383,7 +409,7 @@ def stream_bronze_ingest(spark: SparkSession, root: str, slices: int = DEFAULT_S
     def start(stream: DataFrame, checkpoint: str):
         return _file_sink(bronze_stream(stream), out, checkpoint)
 
-    replay(spark, source, "landed_ts", start, slices, "bronze_ingest")
+    replay(spark, source, "landed_ts", start, period, "bronze_ingest")
     schema = bronze_stream(source).schema
     return spark.read.schema(schema).parquet(out).select(*MESSAGE_COLUMNS, "_ingest_timestamp", "_ingest_date")
 
@@ -396,7 +422,7 @@ def position_totals(df: DataFrame) -> DataFrame:
     )
 
 
-def stream_stateful_agg(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def stream_stateful_agg(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """Running totals per book that survive restarts: update-mode state, idempotent per batch id.
 
     Each micro-batch's updated keys are appended under ``updates/batch_id=<id>``.
@@ -416,7 +442,7 @@ def stream_stateful_agg(spark: SparkSession, root: str, slices: int = DEFAULT_SL
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         )
 
-    replay(spark, source, "landed_ts", start, slices, "position_totals")
+    replay(spark, source, "landed_ts", start, period, "position_totals")
     latest = latest_per_key(spark.read.parquet(updates), ["msg_key"], [F.col("batch_id")])
     return latest.select("msg_key", "messages", "total_value")
 

@@ -1,12 +1,13 @@
 """Replaying a landed table as an arriving file stream, and running stream jobs over it.
 
 A broker topic arrives in order of landing time. ``landing_slices`` cuts a
-table into arrival slices at approximate quantiles of its landing time (one
-distributed pass; only the slice boundaries reach the driver). ``replay``
-then lands the slices one after another into a landing folder and, after
-each, runs the stream job with ``availableNow`` from its checkpoint: every
-slice is a stop and a restart, so jobs are exercised the way they run when a
-cluster restarts them.
+table into arrival slices of one landing period each (only the first and last
+landing time reach the driver). ``replay`` then lands the slices one after
+another into a landing folder and, after each, runs the stream job with
+``availableNow`` from its checkpoint: every slice is a stop and a restart, so
+jobs are exercised the way they run when a cluster restarts them. A slice is
+read as one micro-batch whatever its number of files; the watermark moves only
+between slices, so file order within one can never make an on-time row late.
 """
 
 from __future__ import annotations
@@ -22,25 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.session import new_path
 
-DEFAULT_SLICES = 4
+LANDING_PERIOD = dt.timedelta(days=7)
 
 
-def landing_slices(df: DataFrame, order_col: str, slices: int) -> list[Column]:
-    """Filters cutting ``df`` into ``slices`` consecutive ranges of ``order_col``."""
+def landing_slices(df: DataFrame, order_col: str, period: dt.timedelta) -> list[Column]:
+    """Filters cutting ``df`` into consecutive landing periods, the first starting with the first row."""
     micros = F.unix_micros(F.col(order_col).cast("timestamp"))
-    probs = [i / slices for i in range(1, slices)]
-    bounds = sorted(set(df.select(micros.alias("t")).approxQuantile("t", probs, 0.001))) if slices > 1 else []
-    filters = []
-    lo = None
-    for hi in bounds + [None]:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros >= F.lit(int(lo)))
-        if hi is not None:
-            cond = cond & (micros < F.lit(int(hi)))
-        filters.append(cond)
-        lo = hi
-    return filters
+    first, last = df.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return [F.lit(True)]
+    step = period // dt.timedelta(microseconds=1)
+    return [(micros >= start) & (micros < start + step) for start in range(first, last + 1, step)]
 
 
 @dataclass
@@ -68,10 +61,10 @@ def replay(
     source: DataFrame,
     order_col: str,
     start: Callable[[DataFrame, str], StreamingQuery],
-    slices: int = DEFAULT_SLICES,
+    period: dt.timedelta = LANDING_PERIOD,
     name: str = "stream",
 ) -> ReplayRun:
-    """Land ``source`` slice by slice and run ``start(stream, checkpoint)`` after each slice.
+    """Land ``source`` period by period and run ``start(stream, checkpoint)`` after each slice.
 
     ``start`` receives the streaming DataFrame over the landing folder and
     the checkpoint folder, and returns the started query (``availableNow``).
@@ -79,9 +72,9 @@ def replay(
     landing = new_path(spark, f"landing/{name}")
     run = ReplayRun(landing=landing, checkpoint=new_path(spark, f"checkpoints/{name}"))
     schema = source.schema
-    for cond in landing_slices(source, order_col, slices):
+    for cond in landing_slices(source, order_col, period):
         source.where(cond).write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000).parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
         query = start(stream, run.checkpoint)
         query.awaitTermination()
         if query.exception() is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from strata.plans.model import feature_columns, fit_cancel_model, p_cancel, with
 from strata.plans.publish import compiled_schemas
 from strata.session import new_path
 from strata.sources.tables import read_table
-from strata.streaming.replay import DEFAULT_SLICES, replay
+from strata.streaming.replay import LANDING_PERIOD, replay
 
 
 def score_messages(messages: DataFrame, model: PipelineModel, schemas, instruments: DataFrame) -> DataFrame:
@@ -27,11 +28,11 @@ def score_messages(messages: DataFrame, model: PipelineModel, schemas, instrumen
     return p_cancel(model.transform(features)).select("message_id", "trade_id", "p_cancel")
 
 
-def stream_score(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def stream_score(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """Fit and save the model, then score the trade message stream into a checkpointed sink."""
     _, _, model_path = fit_cancel_model(spark, root)
     model = PipelineModel.load(model_path)
-    schemas = compiled_schemas(spark, root)
+    schemas = compiled_schemas(spark, root, TRADES_TOPIC)
     instruments = read_table(spark, root, "instruments")
     out = new_path(spark, "stream/trade_scores")
 
@@ -42,5 +43,5 @@ def stream_score(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -
             .outputMode("append").trigger(availableNow=True).start()
         )
 
-    replay(spark, read_table(spark, root, "market_messages"), "landed_ts", start, slices, "trade_scores")
+    replay(spark, read_table(spark, root, "market_messages"), "landed_ts", start, period, "trade_scores")
     return spark.read.schema("message_id bigint, trade_id string, p_cancel double").parquet(out)

@@ -12,14 +12,16 @@ result independent of how the stream is split, stopped or replayed:
   batch rewrites only the dates it touches: the current rows of those dates
   are read from their partitions alone, merged, staged in a fresh attempt
   folder of the batch id and published with a dynamic partition overwrite.
-  The batch id and attempt are then added to a commit log; a batch id
-  already in the log is skipped, and a batch interrupted before its commit
-  is simply merged again in a new attempt (newer-wins makes that
-  idempotent).
+  The batch id and attempt are then added to a commit log, and a batch id
+  already in the log is skipped. Publishing replaces dates one after another,
+  so a crash can leave some of them missing. A retried batch that finds a
+  complete staged copy therefore publishes that copy again, and merges anew
+  only if none was finished, which means that the table is still untouched.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +42,9 @@ from strata.plans.publish import compiled_schemas
 from strata.plans.trades import BOOK_COLUMNS, KEYS, read_book
 from strata.session import new_path
 from strata.sources.tables import read_table
-from strata.streaming.replay import DEFAULT_SLICES, replay
+from strata.streaming.replay import LANDING_PERIOD, replay
 
 TRACKING = ["_msg_ts", "_msg_id"]
-# Most trade dates one micro-batch may touch before its partitions are chosen by a join.
-MAX_TOUCHED_DATES = 10_000
 
 
 def newer_message(target, source):
@@ -80,25 +80,23 @@ class SilverTradeSink:
     def touched_rows(self, dates: DataFrame) -> DataFrame:
         """Current rows of the dates a batch touches, read from those partitions only.
 
-        Dates are few (bounded by the calendar), so they are fetched and used
-        as a literal partition filter; beyond ``MAX_TOUCHED_DATES`` the rows
-        are selected with a semi join instead.
+        Dates are bounded by the calendar, so they serve as a literal
+        partition filter; a null date has a partition of its own.
         """
-        found = [r[0] for r in dates.limit(MAX_TOUCHED_DATES + 1).collect()]
-        table = self.table()
-        if len(found) <= MAX_TOUCHED_DATES:
-            known = [d for d in found if d is not None]
-            cond = F.col("event_date").isin(known) if known else F.lit(False)
-            if len(known) < len(found):
-                cond = cond | F.col("event_date").isNull()
-            picked = table.where(cond)
-        else:
-            picked = table.join(dates, "event_date", "left_semi")
-        return picked.select(*BOOK_COLUMNS, *TRACKING)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.committed(batch_id):
-            return
+        found = [r[0] for r in dates.collect()]
+        touched = F.col("event_date").isin([d for d in found if d is not None])
+        if None in found:
+            touched = F.col("event_date").isNull() | touched
+        return self.table().where(touched).select(*BOOK_COLUMNS, *TRACKING)
+
+    def complete_attempt(self, batch_id: int) -> str | None:
+        """The attempt folder of a batch whose merged rows were staged in full, if any."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.staging}/batch_id={batch_id}/attempt=*/merged/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return found[0].getPath().getParent().getParent().toString() if found else None
+
+    def stage(self, batch: DataFrame, batch_id: int) -> str:
+        """Merge a batch with the dates it touches into a new attempt folder."""
         attempt = f"{self.staging}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         trades = batch.where(F.col("topic") == TRADES_TOPIC).withColumn("_payload", parse_payload(F.col("value")))
         checked = add_validation(trades, self.schemas)
@@ -110,26 +108,31 @@ class SilverTradeSink:
             current, latest, KEYS, update_columns=MESSAGE_UPDATE_COLUMNS + TRACKING, update_if=newer_message
         ).drop("_merge_action")
         merged.write.partitionBy("event_date").parquet(f"{attempt}/merged")
+        return attempt
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.committed(batch_id):
+            return
+        attempt = self.complete_attempt(batch_id) or self.stage(batch, batch_id)
+        staged = self.spark.read.schema(self.table().schema).parquet(f"{attempt}/merged")
         (
-            self.spark.read.parquet(f"{attempt}/merged").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(self.rows)
-        )
-        self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("append").parquet(
-            self.commits
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date").parquet(self.rows)
         )
+        commit = self.spark.createDataFrame([(batch_id, attempt.rsplit("=", 1)[-1])], "batch_id bigint, attempt string")
+        commit.write.mode("append").parquet(self.commits)
 
     def quarantined(self) -> DataFrame:
         """Invalid messages of committed batches, with their reasons."""
-        attempts = [r["attempt"] for r in self.spark.read.parquet(self.commits).select("attempt").collect()]
-        if not attempts:
-            return self.spark.createDataFrame([], "reason string")
-        staged = self.spark.read.parquet(*[f"{a}/messages" for a in attempts])
-        return staged.where(F.col("route") == QUARANTINE_ROUTE)
+        messages = self.spark.read.parquet(f"{self.staging}/batch_id=*/attempt=*/messages")
+        attempt = F.regexp_extract(F.col("_metadata.file_path"), "/attempt=([^/]+)/", 1)
+        staged = messages.where(F.col("route") == QUARANTINE_ROUTE).withColumn("attempt", attempt)
+        return staged.join(self.spark.read.parquet(self.commits), "attempt", "left_semi").drop("attempt")
 
 
-def stream_silver_upsert(spark: SparkSession, root: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """Upsert streamed trade messages into the silver trade book, batch by batch."""
-    schemas = compiled_schemas(spark, root)
+    schemas = compiled_schemas(spark, root, TRADES_TOPIC)
     sink = SilverTradeSink(spark, new_path(spark, "silver/trade_book_streamed"), schemas)
     sink.create(read_book(spark, root))
 
@@ -139,5 +142,5 @@ def stream_silver_upsert(spark: SparkSession, root: str, slices: int = DEFAULT_S
             .trigger(availableNow=True).start()
         )
 
-    replay(spark, read_table(spark, root, "market_messages"), "landed_ts", start, slices, "silver_trades")
+    replay(spark, read_table(spark, root, "market_messages"), "landed_ts", start, period, "silver_trades")
     return sink.table().select(*BOOK_COLUMNS)

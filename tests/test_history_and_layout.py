@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import history as H
-from strata.operators.layout import file_statistics, zorder
+from strata.operators.layout import compaction_plan, file_statistics, zorder
 from strata.plans import bronze, history, trades
 from strata.session import new_path
 
@@ -52,15 +52,24 @@ def test_read_before_first_commit_fails(versions):
 def test_zorder_keeps_rows_and_narrows_file_ranges(spark, sf):
     book = trades.read_book(spark, sf)
     path = new_path(spark, "test/zorder")
-    zorder(book, trades.GOLD_KEYS, 8).write.parquet(path)
+    zorder(book, trades.GOLD_KEYS).write.parquet(path)
     out = spark.read.parquet(path)
     assert out.exceptAll(book).count() == 0 and book.exceptAll(out).count() == 0
-    stats = file_statistics(out, ["desk", "instrument", "event_date"]).collect()
+    stats = file_statistics(out, trades.GOLD_KEYS).collect()
     assert len(stats) > 1
-    whole = book.agg(*[F.countDistinct(c).alias(c) for c in ["desk", "instrument", "event_date"]]).first()
-    for c in ["desk", "instrument", "event_date"]:
-        per_file = out.groupBy(F.col("_metadata.file_path")).agg(F.countDistinct(c).alias("n")).collect()
-        assert min(r["n"] for r in per_file) < whole[c]
+    for name in trades.GOLD_KEYS:
+        low, high = min(r[f"min_{name}"] for r in stats), max(r[f"max_{name}"] for r in stats)
+        narrower = [r for r in stats if r[f"min_{name}"] > low or r[f"max_{name}"] < high]
+        assert len(narrower) >= 0.7 * len(stats), name
+
+
+def test_zorder_tells_long_prefixes_apart(spark):
+    names = spark.range(4000).selectExpr("concat('shared-prefix-', lpad(id % 40, 4, '0')) AS name", "id % 7 AS other")
+    path = new_path(spark, "test/prefixes")
+    zorder(names, ["name", "other"], 8).write.parquet(path)
+    stats = file_statistics(spark.read.parquet(path), ["name"]).collect()
+    assert len({(r["min_name"], r["max_name"]) for r in stats}) > 1
+    assert any(r["max_name"] < "shared-prefix-0020" for r in stats)
 
 
 def test_compaction_bounds_file_sizes(spark, sf):
@@ -74,6 +83,13 @@ def test_compaction_bounds_file_sizes(spark, sf):
     assert max(sizes) <= 2000 and sorted(sizes)[1:] == [s for s in sorted(sizes)[1:] if s >= 1000]
 
 
+def test_compaction_plan_keeps_tasks_few_and_files_full():
+    for rows in (0, 1, 99_999, 100_001, 3_200_001, 10**9, 10**12):
+        tasks, file_rows = compaction_plan(rows, 100_000)
+        assert file_rows <= 100_000 and tasks * 32 * 100_000 >= rows
+        assert rows < 3_300_000 or (file_rows > 90_000 and tasks <= rows / 3_000_000)
+
+
 def test_bronze_append_twice_duplicates_with_one_clock_per_run(spark, tiny):
     out = bronze.bronze_append(spark, tiny)
     src = spark.read.parquet(f"{tiny}/risk_positions.parquet")
@@ -101,3 +117,13 @@ def test_export_manifest_counts_rows(spark, tiny):
     manifest = trades.gold_bulk_export(spark, tiny).collect()
     assert sum(r["rows"] for r in manifest) == trades.gold_aggregate(spark, tiny).count()
     assert all(1 <= r["rows"] <= 50_000 for r in manifest)
+
+
+def test_csv_export_reads_back_equal(spark):
+    rows = [("  padded ", 1), ('say "hi", all', 2), ("two\nlines", 3), ("", 4), (None, 5), ("back\\slash", None)]
+    df = spark.createDataFrame(rows, "text string, n int")
+    path = new_path(spark, "test/csv")
+    manifest = trades.export_csv(df, path, 2)
+    back = trades.read_csv_export(spark, path, df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    assert sum(r["rows"] for r in manifest.collect()) == len(rows)
