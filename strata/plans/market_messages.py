@@ -186,7 +186,7 @@ def stage_checked(
         F.when(valid, F.lit(VALID_ROUTE)).otherwise(F.lit(QUARANTINE_ROUTE)).alias("route"),
     )
     layers.append(rows, path, partition_by=["route"])
-    staged = checked.sparkSession.read.parquet(path)
+    staged = checked.sparkSession.read.schema(rows.schema).parquet(path)
     good = staged.where(F.col("route") == VALID_ROUTE).select(*keep, *typed)
     bad = staged.where(F.col("route") == QUARANTINE_ROUTE).select(*MESSAGE_COLUMNS, "reason")
     return good, bad

@@ -269,7 +269,7 @@ def replay_dead_letters(spark: SparkSession, outbox: str, schemas: dict[str, Rec
     replays = f"{outbox}-replays"
     dead = dead_letters(spark, outbox)
     if layers.table_exists(spark, replays):
-        done = published_messages(spark, replays).select("record_id")
+        done = spark.read.schema("record_id bigint, route string").parquet(replays).where(F.col("route") == PUBLISHED)
         dead = dead.join(done, "record_id", "left_anti")
     run = f"{replays}/run={uuid.uuid4().hex[:12]}"
     publish(repair(dead), schemas, run)
