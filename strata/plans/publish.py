@@ -171,7 +171,12 @@ def publish(records: DataFrame, schemas: dict[str, RecordSchema], outbox: str, c
 
 
 def published_messages(spark: SparkSession, outbox: str) -> DataFrame:
-    out = spark.read.parquet(outbox).where(F.col("route") == PUBLISHED)
+    return as_messages(spark.read.parquet(outbox))
+
+
+def as_messages(outbox: DataFrame) -> DataFrame:
+    """The published rows of an outbox as the messages that were sent."""
+    out = outbox.where(F.col("route") == PUBLISHED)
     return out.select("record_id", F.col("destination").alias("topic"), "key", "value", "headers", "partition")
 
 
@@ -180,8 +185,12 @@ def dead_letters(spark: SparkSession, outbox: str) -> DataFrame:
 
 
 def send_counts(spark: SparkSession, outbox: str) -> DataFrame:
+    return count_sends(spark.read.parquet(outbox))
+
+
+def count_sends(outbox: DataFrame) -> DataFrame:
     """Records sent and failed per original topic, plus a total row with topic null."""
-    out = spark.read.parquet(outbox).select(F.col("original_topic").alias("topic"), "route")
+    out = outbox.select(F.col("original_topic").alias("topic"), "route")
     per_topic = out.groupBy("topic").agg(
         F.count_if(F.col("route") == PUBLISHED).alias("sent"),
         F.count_if(F.col("route") == DEAD_LETTER).alias("failed"),
