@@ -27,7 +27,7 @@ from strata.llm.text import per_text, quoted, with_results
 #: Pieces kept in memory by one worker; beyond it the table starts anew.
 MAX_PIECES = 400_000
 #: Characters with the Unicode property White_Space.
-WHITE_SPACE = "\t-\r \x85\xa0  -     　"
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 ENCODED = StructType([StructField("n_tokens", LongType()), StructField("token_ids", ArrayType(IntegerType()))])
 ARROW_ENCODED = pa.struct([("n_tokens", pa.int64()), ("token_ids", pa.list_(pa.int32()))])

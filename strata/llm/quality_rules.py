@@ -2,8 +2,7 @@
 
 Every line is judged alone by three rules:
 
-- *punctuation*: most words end in a run of marks (``!!``, ``###``), or a long
-  line never ends a sentence;
+- *punctuation*: many words end in a run of marks (``!!``, ``###``);
 - *navigation*: the line is a chain of short entries between separators;
 - *boilerplate*: a short line carries a stock phrase of web pages or notices.
 
@@ -45,7 +44,6 @@ STOCK_PHRASES = (
 )
 SYMBOLS = b"#*$%&|<>"
 MARK_RUN = re.compile(r"([!?#*$%&=~^+@_])\1+(?=[\x20\x09-\x0D]|$)")
-SENTENCE_END = re.compile(r"[.!?…。！？।؟;:]")
 SEPARATOR = re.compile(r"[|»›•→·]")
 
 RESULT = StructType(
@@ -78,7 +76,6 @@ class LineRules:
     max_repeat_share: float = 0.5
     max_lost_share: float = 0.3
     max_marked_share: float = 0.3
-    long_line_words: int = 40
     min_separators: int = 3
     words_per_entry: int = 4
     boilerplate_words: int = 25
@@ -95,8 +92,6 @@ def broken_rule(line: str, words: int, rules: LineRules) -> str | None:
         lower = line.lower()
         if any(phrase in lower for phrase in STOCK_PHRASES):
             return "boilerplate"
-    elif words >= rules.long_line_words and not SENTENCE_END.search(line):
-        return "punctuation"
     return None
 
 
