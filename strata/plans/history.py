@@ -43,10 +43,7 @@ def read_as_of_timestamp(spark: SparkSession, root: str, ts: dt.datetime = AS_OF
 
 def change_feed(spark: SparkSession, root: str, start: int = FEED_FROM, end: int = FEED_TO) -> DataFrame:
     """Row changes of the trade table between two versions (40 and 80 by default)."""
-    hist = versions(spark, root)
-    before = H.state_as_of(hist, KEYS, start)
-    after = H.state_as_of(hist, KEYS, end)
-    return H.change_feed(before, after, KEYS, VALUES)
+    return H.change_feed(versions(spark, root), KEYS, VALUES, start, end)
 
 
 def apply_retention(spark: SparkSession, history: DataFrame, path: str, hours: int = RETENTION_HOURS) -> dt.datetime:

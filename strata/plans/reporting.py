@@ -43,7 +43,8 @@ def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     before, after = (H.state_as_of(history, KEYS, version) for version in (PRIOR_VERSION, NEW_VERSION))
     gold = new_path(spark, "gold/trade_totals")
     layers.write_gold(live_totals(before), gold)
-    refreshed = refresh_totals(spark.read.parquet(gold), after, H.change_feed(before, after, KEYS, VALUES))
+    changes = H.change_feed(history, KEYS, VALUES, PRIOR_VERSION, NEW_VERSION)
+    refreshed = refresh_totals(spark.read.parquet(gold), after, changes)
     path = new_path(spark, "gold/trade_totals")
     layers.write_gold(refreshed, path)
     return spark.read.parquet(path)

@@ -37,7 +37,7 @@ def test_retention_keeps_every_later_version_readable(spark, versions):
 def test_change_feed_rebuilds_the_later_state(spark, versions):
     before = H.state_as_of(versions, history.KEYS, 40)
     after = H.state_as_of(versions, history.KEYS, 80)
-    feed = H.change_feed(before, after, history.KEYS, history.VALUES)
+    feed = H.change_feed(versions, history.KEYS, history.VALUES, 40, 80)
     removed = feed.where(F.col("_change_type").isin("delete", "update_preimage")).drop("_change_type")
     added = feed.where(F.col("_change_type").isin("insert", "update_postimage")).drop("_change_type")
     rebuilt = before.exceptAll(removed).unionByName(added)

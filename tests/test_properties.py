@@ -98,5 +98,5 @@ def test_history_on_a_deleted_key(spark):
     keys = ["trade_id", "event_date"]
     assert [r["quantity"] for r in H.state_as_of(hist, keys, 1).collect()] == [2]
     assert H.state_as_of(hist, keys).count() == 0
-    feed = H.change_feed(H.state_as_of(hist, keys, 0), H.state_as_of(hist, keys, 2), keys, ["quantity"]).collect()
+    feed = H.change_feed(hist, keys, ["quantity"], 0, 2).collect()
     assert [(r["quantity"], r["_change_type"]) for r in feed] == [(1, "delete")]
