@@ -196,7 +196,7 @@ def hot_key_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ten message keys per topic by count and their share of the topic's messages."""
     msgs = read_table(spark, root, "market_messages").select("topic", "msg_key")
     per_key = msgs.groupBy("topic", "msg_key").agg(F.count(F.lit(1)).alias("messages"))
-    totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_all"))
+    totals = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("_all"))
     keyed = per_key.where(F.col("msg_key").isNotNull() & (F.col("msg_key") != ""))
     top = top_k_per_group(keyed, "topic", [F.col("messages").desc(), F.col("msg_key").asc()], k, salt=F.xxhash64("msg_key"))
     return top.join(totals, "topic").select(
