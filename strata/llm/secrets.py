@@ -2,9 +2,14 @@
 
 Formats are found by pattern. Beyond them, source and configuration text is
 lexed into assignments (``name = "literal"``, ``"name": "literal"``,
-``name => other_name``). A name bound to a constant passes it on, so in
-``a = "..."; password = a`` the literal counts as a password's value. Literals
-are scored by how sensitive their target names are and by how random they look.
+``name => other_name``, ``NAME=value``, ``name: value``). A name bound to a
+constant passes it on, so in ``a = "..."; password = a`` the literal counts as a
+password's value. Literals are scored by how sensitive their target names are
+and by how random they look.
+
+Configuration files leave values unquoted. Such a value is another name only if
+the text assigns that name, and a literal otherwise. Unquoted paths, addresses
+and expressions are told from secrets by being made of words.
 """
 
 from __future__ import annotations
@@ -30,12 +35,23 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
-#: One assignment: a name, perhaps quoted or typed, and a literal or another name.
+#: One assignment: a name, perhaps quoted or typed, and a quoted literal or the place where an unquoted value starts.
 ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]*)["'\]]?(?:\x20*:\x20*[A-Za-z_][\w.]*(?=\x20*=))?\x20*(?:=>|:=|(?<![=!<>])=(?!=)|:(?![:/]))\x20*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|`(?P<back>[^`\n]*)`|(?P<other>[A-Za-z_][\w.]*)(?![\w(\[]))""",
-    re.ASCII,
+    r"""(?P<first>^[\x20\t]*(?:-\x20+)?(?:export\x20+)?["']?)?(?P<name>[A-Za-z_][\w.-]*)["'\]]?(?:\x20*:\x20*[A-Za-z_][\w.]*(?=\x20*=))?\x20*(?:=>|:=|(?<![=!<>])=(?!=)|:(?![:/]))\x20*"""
+    r"""(?:[bfru]{0,2}(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|`(?P<back>[^`\n]*)`)|(?=[^\s"'`]))""",
+    re.ASCII | re.MULTILINE,
 )
+#: An unquoted value that fills its line up to the end or a comment, and one that shares its line.
+LINE_VALUE = re.compile(r"\S+(?=[^\S\n]*(?:$|[^\S\n](?:[#;]|//)))", re.MULTILINE)
+SHARED_VALUE = re.compile(r"[^\s,;&]+")
+#: An unquoted value that may be another name, as it is or as a shell writes it.
+NAME = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?[;,]?", re.ASCII)
+#: How paths, addresses, calls and subscripts begin.
+REFERENCE = re.compile(r"[A-Za-z]+:[/\\]|\.{0,2}/|~/|[\w.:>-]*[(\[{<]", re.ASCII)
+#: Stretches of one kind of character; words and names are made of few long ones.
+STRETCH = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[!@#$%^&*+=?~|\\]")
+#: Characters at the start of an unquoted value that its score goes by; the span covers the whole value.
+SCORED_CHARACTERS = 200
 #: Parts of names whose values are secret, with the weight each lends to a literal.
 SENSITIVE_NAMES = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "apikey": 3, "privatekey": 3, "accesskey": 3,
@@ -91,15 +107,50 @@ def randomness(literal: str) -> float:
     return entropy * min(1.0, len(literal) / 12)
 
 
+def jumbled(value: str) -> bool:
+    """Whether letters, cases, digits and marks alternate more often than they do in words."""
+    changes, end = 0, -1
+    for m in STRETCH.finditer(value):
+        changes += m.start() == end
+        end = m.end()
+    return changes >= 3 and 5 * changes >= len(value)
+
+
+def is_secret(literal: str, weight: int, unquoted: bool) -> bool:
+    """Whether a literal is random enough for the weight of its names.
+
+    Unquoted words count only where the name promises a secret outright, and
+    only if they are no path, address or expression.
+    """
+    if not weight:
+        return False
+    if unquoted and (weight < 3 or REFERENCE.match(literal)) and not jumbled(literal):
+        return False
+    return weight + randomness(literal) - 0.5 >= THRESHOLD
+
+
 def assigned_literals(text: str) -> list[Found]:
     """Literals that reach a sensitive name, directly or through other names."""
-    literals: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    literals: dict[str, list[tuple[int, int, bool]]] = defaultdict(list)
     readers: dict[str, set[str]] = defaultdict(set)
+    unquoted, names, shared_end = [], set(), 0
     for m in ASSIGNMENT.finditer(text):
-        if m["other"]:
-            readers[m["other"]].add(m["name"])
+        names |= {m["name"], m["name"].rsplit(".", 1)[-1]}
+        if m.lastgroup != "name":
+            literals[m["name"]].append((*m.span(m.lastgroup), False))
+            continue
+        start = m.end()
+        value = LINE_VALUE.match(text, start) if m["first"] is not None else None
+        if value is None and start >= shared_end:
+            value = SHARED_VALUE.match(text, start)
+            shared_end = value.end() if value else start
+        unquoted.append((m["name"], start, value.end() if value else shared_end))
+    for name, start, end in unquoted:
+        other = NAME.fullmatch(text, start, end)
+        if other and other[1] in names:
+            readers[other[1]].add(name)
         else:
-            literals[m["name"]].append(m.span("double" if m["double"] is not None else "single" if m["single"] is not None else "back"))
+            literals[name].append((start, end, True))
     found = set()
     for name, spans in literals.items():
         reached, open_names = {name}, [name]
@@ -110,7 +161,9 @@ def assigned_literals(text: str) -> list[Found]:
                     open_names.append(reader)
         weight = max(map(sensitivity, reached))
         found |= {
-            (start, 3, end, start, end) for start, end in spans if weight and weight + randomness(text[start:end]) - 0.5 >= THRESHOLD
+            (start, 3, end, start, end)
+            for start, end, unquoted in spans
+            if is_secret(text[start : min(end, start + SCORED_CHARACTERS) if unquoted else end], weight, unquoted)
         }
     return sorted(found)
 
@@ -122,7 +175,7 @@ def scan(raw: bytes) -> dict:
     covered = [(start, end) for start, _, end, _, _ in formats]
     added = [
         found for found in (assigned_literals(text) if "=" in text or ":" in text else ())
-        if not any(start < found[2] and found[0] < end for start, end in covered)
+        if not any(start <= found[0] and found[2] <= end for start, end in covered)
     ]
     spans = sorted(formats + added)
     pieces, at = [], 0

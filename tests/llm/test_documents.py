@@ -120,6 +120,33 @@ def test_literals_are_secret_when_they_reach_a_sensitive_name(source, secret):
     assert secret is None or secret not in found["redacted_text"]
 
 
+@pytest.mark.parametrize(
+    "source, secret",
+    [  # all values are made up for this test
+        ("# keys\nAWS_SECRET_ACCESS_KEY=wQalrYUtnGEMI/K7NDEMG/bPyRfi\nPORT=80", "wQalrYUtnGEMI/K7NDEMG/bPyRfi"),
+        ("export DB_PWD=8fKx2;Lw9&q=Zt # local", "8fKx2;Lw9&q=Zt"),
+        ("[db]\nhost = h1\ndb.pwd = correcthorse\n", "correcthorse"),
+        ("db:\n  db_pwd: Xk29fhQ7Lm2p\n  port: 80", "Xk29fhQ7Lm2p"),
+        ("keys:\n  - private_key: 9Zx8Kq27Lw\r\n", "9Zx8Kq27Lw"),
+        ("{user: bob, pwd: Xk29fhQ7Lm2p, port: 80}", "Xk29fhQ7Lm2p"),
+        ("url=jdbc:db://h/x?user=bob&pwd=Xk29fhQ7Lm2p&tls=1", "Xk29fhQ7Lm2p"),
+        ("first=Xk29fhQ7Lm2p\nDB_PWD=$first", "Xk29fhQ7Lm2p"),
+        ("self.private_key = private_key", None),
+        ("pwd = os.getcwd()\nPWD=/home/bob/source", None),
+        ("auth_url: https://login.example.com/oauth2/start", None),
+        ("author: Christopher\ntokenizer: words-and-marks", None),
+    ],
+)
+def test_unquoted_values_of_configuration_files(source, secret):
+    found = scan(source.encode())
+    assert [source[s["start"] : s["end"]] for s in found["secret_spans"]] == ([secret] if secret else [])
+    assert secret is None or secret not in found["redacted_text"]
+
+
+def test_a_value_is_redacted_beyond_the_part_that_a_format_matches():
+    assert scan(b"password=Abcdefgh12!Kq27Lw x")["redacted_text"] == "password=[SECRET] x"  # made up
+
+
 def test_secret_scan_of_odd_rows(odd_docs):
     rows = find_secrets(odd_docs).collect()
     assert len(rows) == len(TEXTS) + 2
