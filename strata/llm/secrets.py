@@ -57,8 +57,13 @@ SENSITIVE_NAMES = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "apikey": 3, "privatekey": 3, "accesskey": 3,
     "credential": 2, "token": 2, "auth": 2, "signature": 1, "encryptionkey": 3, "connectionstring": 2, "salt": 1,
 }
-#: Literals that stand for a value to be filled in.
-PLACEHOLDER = re.compile(r"^(?:[<{$%].*|x+|\*+|\.+|(?:your|my|the|some|test|dummy|fake|example|change|insert|none|null|true|false|todo).*)$", re.I)
+#: Whole literals that stand for a value to be filled in: templates, masks and phrases such as ``your-password``.
+PLACEHOLDER = re.compile(
+    r"""<[^<>]*>|\{\{.*\}\}|\$?\{[\w.:-]*\}|\$\([^()]*\)|(?-i:\$[A-Z_][A-Z_0-9]*|\$[a-z_]+)|%\(\w+\)s|%[A-Za-z_]+%|<%.*%>"""
+    r"""|[xX]+|\*+|\.+|(?:your|change|insert|enter|replace|example|dummy|fake)"""
+    r"""(?:[-_. ]?(?:your|my|the|this|me|it|here|own|new|secret|private|access|api|auth|db|user|password|passwd|pwd|passphrase|token|key|value))*""",
+    re.ASCII | re.IGNORECASE,
+)
 THRESHOLD = 4.0
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
@@ -101,7 +106,7 @@ def sensitivity(name: str) -> int:
 
 def randomness(literal: str) -> float:
     """Bits of entropy per character, lessened for short literals, zero for sentences and placeholders."""
-    if len(literal) < 6 or " " in literal.strip() or PLACEHOLDER.match(literal):
+    if len(literal) < 6 or " " in literal.strip() or PLACEHOLDER.fullmatch(literal):
         return 0.0
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     return entropy * min(1.0, len(literal) / 12)

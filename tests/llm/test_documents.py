@@ -143,6 +143,21 @@ def test_unquoted_values_of_configuration_files(source, secret):
     assert secret is None or secret not in found["redacted_text"]
 
 
+@pytest.mark.parametrize(
+    "value",  # all made up for this test
+    ["$uper9xK!q2Lw", "Test9x!Kq27Lw", "%k2!Lw9xQz", "{Zt7!pQ2x", "<9xK!q2Lw", "my$9xK!q2Lw", "Change!9xKq2", "$uper9xKq2Lw", "xX9!the2Lw"],
+)
+def test_literals_that_only_begin_like_a_placeholder_are_secret(value):
+    assert scan(f'password = "{value}"'.encode())["redacted_text"] == 'password = "[SECRET]"'
+
+
+@pytest.mark.parametrize(
+    "value", ["${DB_PWD}", "$DB_PWD", "<password here>", "{{ vault.pwd }}", "%(db_pwd)s", "%DB_PWD%", "your-password", "changeme", "your_api_key_here", "xxxxxxxx"]
+)
+def test_placeholders_are_no_secrets(value):
+    assert scan(f'pwd = "{value}"'.encode())["secret_spans"] == []
+
+
 def test_a_value_is_redacted_beyond_the_part_that_a_format_matches():
     assert scan(b"password=Abcdefgh12!Kq27Lw x")["redacted_text"] == "password=[SECRET] x"  # made up
 
