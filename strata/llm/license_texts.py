@@ -1,8 +1,13 @@
 """Texts of common licences and of the notices that refer to them, by SPDX identifier.
 
-Copyright lines are left out; the scan ignores them in any text.
+Short texts stand here, without copyright lines, which the scan ignores in any
+text. Long ones are files of the folder ``license_files``, named by identifier.
 """
 
+import re
+from importlib.resources import files
+from itertools import product
+
 WARRANTY_MIT = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
@@ -90,3 +95,39 @@ NOTICES = (
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
+
+#: Wordings that differ between editions of one licence text: a pattern and what other editions have in its place.
+EDITIONS = (
+    (
+        r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA",
+        ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"),
+    ),
+    (r"GNU Lesser General(?=\s+Public\s+License\s*(?:instead|\.\s*$))", ("GNU Library General",)),
+    (r"https://", ("http://",)),
+)
+#: Where the terms end; instructions for applying them may follow.
+END_OF_TERMS = re.compile(r"END OF TERMS AND CONDITIONS")
+
+
+def editions(text: str) -> set[str]:
+    """A licence text in all its editions, each with and without what follows the terms."""
+    changes = [[None, *others] if re.search(pattern, text) else [None] for pattern, others in EDITIONS]
+    found = set()
+    for chosen in product(*changes):
+        edition = text
+        for (pattern, _), other in zip(EDITIONS, chosen):
+            edition = edition if other is None else re.sub(pattern, other, edition)
+        end = END_OF_TERMS.search(edition)
+        found |= {edition} | ({edition[: end.start()], edition[: end.end()]} if end else set())
+    return found
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Identifier and text of every edition of the licences in ``license_files``."""
+    folder = files(__package__).joinpath("license_files")
+    return [
+        (file.name.removesuffix(".txt"), edition)
+        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".txt")
+        for edition in sorted(editions(file.read_text("utf-8")))
+    ]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.license_texts import LICENSES, NOTICES
+from strata.llm.license_texts import LICENSES, NOTICES, long_texts
 from strata.llm.text import quoted, stored
 
 #: Spellings and terms that mean the same, each with the form that digests use.
@@ -56,7 +56,7 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = Non
     if texts is None:
         untitled = [(name, text) for name, _, text in LICENSES]
         titled = [(name, f"{title}\n{text}") for name, title, text in LICENSES]
-        texts = [*NOTICES, *untitled, *titled]
+        texts = [*NOTICES, *untitled, *titled, *long_texts()]
     known = spark.createDataFrame(texts, "license string, text string")
     digests = known.groupBy(digest(canonical(F.col("text"))).alias("digest")).agg(F.min("license").alias("license"))
     return stored(digests, "license-digests")

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from strata.llm import token_counts
+from strata.llm import licenses, token_counts
 from strata.llm.byte_bpe import Codec, decode, encode, round_trip_digests
 from strata.llm.licenses import find_licenses, known_digests
 from strata.llm.license_texts import BSD_3, BSD_WARRANTY, MIT
@@ -240,3 +240,22 @@ def test_licenses_are_found_however_they_are_wrapped_and_spelt(spark):
         None: (None, []),
     }
     assert find_licenses(docs.limit(0), known_digests(spark)).count() == 0
+
+
+def test_whole_texts_of_long_licenses_are_found(spark):
+    expected = {
+        "Apache-2.0", "Artistic-1.0-Perl", "BSD-3-Clause", "CC0-1.0", "GFDL-1.2-only", "GFDL-1.3-only", "GPL-1.0-only", "GPL-2.0-only",
+        "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0",
+    }
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_files")
+    texts = {}
+    for name in expected:
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            texts[name] = file.read()
+    texts["Apache-2.0"] = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Some Body")
+    old = texts["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")
+    old = old.replace("GNU Lesser General", "GNU Library General")
+    rows = [(name, "\r\n".join(f" * {line}" for line in text.split("\n"))) for name, text in texts.items()]
+    rows += [("old GPL-2.0-only", old), ("bare Apache-2.0", texts["Apache-2.0"].split("   APPENDIX")[0]), ("part", texts["MPL-2.0"][:9000])]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known_digests(spark)).collect()
+    assert {row.doc_id: row.license for row in found} == {name: name.split()[-1] for name, _ in rows[:-1]} | {"part": None}
