@@ -31,6 +31,11 @@ WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 ENCODED = StructType([StructField("n_tokens", LongType()), StructField("token_ids", ArrayType(IntegerType()))])
 ARROW_ENCODED = pa.struct([("n_tokens", pa.int64()), ("token_ids", pa.list_(pa.int32()))])
+OFFSET = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
+ENCODED_WITH_OFFSETS = StructType([*ENCODED.fields, StructField("offsets", ArrayType(OFFSET))])
+ARROW_ENCODED_WITH_OFFSETS = pa.struct(
+    [*ARROW_ENCODED, ("offsets", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
+)
 
 
 def character_class(category: str) -> str:
@@ -125,8 +130,11 @@ def ship(spark: SparkSession, rank_file: str) -> str:
     return rank_file.rsplit("/", 1)[-1]
 
 
-def encode(spark: SparkSession, docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` and ``token_ids``.
+def encode(spark: SparkSession, docs: DataFrame, rank_file: str, text: str = "text", offsets: bool = False) -> DataFrame:
+    """Add ``n_tokens`` and ``token_ids``, and on request ``offsets``.
+
+    Offsets are the start and exclusive end of each token in code points; tokens
+    that share a split character all include it.
 
     A null or empty text has no tokens. Rows are handled one by one: repeated
     rows get equal ids, an empty table gives an empty result, and input columns
@@ -138,6 +146,14 @@ def encode(spark: SparkSession, docs: DataFrame, rank_file: str, text: str = "te
         ids = codec(name).encode(raw.decode("utf-8", "replace")).astype(np.int32)
         return {"n_tokens": len(ids), "token_ids": ids}
 
+    def ids_and_offsets_of(raw: bytes) -> dict:
+        found = ids_of(raw)
+        places = codec(name).offsets(found["token_ids"].tolist())
+        return found | {"offsets": [{"start": start, "end": end} for start, end in places]}
+
+    if offsets:
+        encoded = per_text(ids_and_offsets_of, ENCODED_WITH_OFFSETS, ARROW_ENCODED_WITH_OFFSETS)
+        return with_results(docs, encoded(F.col(quoted(text))), ENCODED_WITH_OFFSETS)
     return with_results(docs, per_text(ids_of, ENCODED, ARROW_ENCODED)(F.col(quoted(text))), ENCODED)
 
 

@@ -222,6 +222,16 @@ def test_encoding_round_trip_of_odd_rows(spark, odd_docs, bpe):
         assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
 
 
+def test_encoding_gives_offsets_on_request(spark, odd_docs, bpe):
+    path, library = bpe
+    assert "offsets" not in encode(spark, odd_docs, path).columns
+    for row in encode(spark, odd_docs, path, offsets=True).collect():
+        text = row.text or ""
+        assert row.token_ids == library.encode_ordinary(text) and len(row.offsets) == row.n_tokens
+        assert all(library.decode_single_token_bytes(i) in text[a:b].encode() for i, (a, b) in zip(row.token_ids, row.offsets))
+        assert not text or (row.offsets[0].start, row.offsets[-1].end) == (0, len(text))
+
+
 def test_licenses_are_found_however_they_are_wrapped_and_spelt(spark):
     import textwrap
 
