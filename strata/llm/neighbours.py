@@ -107,17 +107,21 @@ def usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 
 def nearest_in_block(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
-    """The nearest rows to each query within one block, by exact distance and then id."""
+    """The nearest rows to each query within one block, by exact distance and then id; each id once."""
+    rows = rows.sort_by("id")
     ids, vectors = rows["id"].to_numpy(), to_matrix(rows["vector"].combine_chunks())
     lengths = np.einsum("ij,ij->i", vectors, vectors)
+    firsts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))  # where each id begins
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     for query_id, query in zip(queries["id"].to_numpy(), to_matrix(queries["vector"].combine_chunks())):
         rough = lengths - 2 * (vectors @ query)
         slack = ROUNDING * (1.0 + float(query @ query) + float(lengths.max()))
-        bound = np.partition(rough, count)[count] + slack if len(ids) > count + 1 else np.inf
+        closest = np.minimum.reduceat(rough, firsts) if len(firsts) < len(ids) else rough
+        bound = np.partition(closest, count)[count] + slack if len(closest) > count + 1 else np.inf
         near = np.flatnonzero((rough <= bound) & (ids != query_id))
         exact = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
-        best = np.lexsort((ids[near], exact))[:count]
+        order = np.lexsort((ids[near], exact))
+        best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:count]]
         found["query_id"] += [query_id] * len(best)
         found["vec_id"] += ids[near][best].tolist()
         found["score"] += exact[best].tolist()
@@ -146,8 +150,8 @@ def nearest_neighbours(
     opens: more finds more of the true neighbours and costs more.
 
     Rows without an id, and vectors that are null, zero, not finite or of
-    another length than most, take no part. Rows that repeat an id with the same
-    vector count once. With fewer than ``count`` candidates all are returned;
+    another length than most, take no part. Rows that repeat an id count once,
+    by their nearest vector. With fewer than ``count`` candidates all are returned;
     empty tables give an empty result. Ids are integers.
     """
     spark = vectors.sparkSession
@@ -168,8 +172,10 @@ def nearest_neighbours(
     placed = rows.mapInArrow(place, f"id long, vector {element}, leaves array<int>").select(
         "id", "vector", F.posexplode("leaves").alias("tree", "leaf")
     )
-    sizes = {(r["tree"], r["leaf"]): r["count"] for r in placed.groupBy("tree", "leaf").count().collect()}
-    blocks = {leaf: math.ceil(size / ROWS_PER_BLOCK) for leaf, size in sizes.items()}
+    copies = placed.groupBy("tree", "leaf", "id").count()
+    leaves = copies.groupBy("tree", "leaf").agg(F.count("*").alias("ids"), F.sum("count").alias("rows")).collect()
+    sizes = {(r["tree"], r["leaf"]): r["ids"] for r in leaves}
+    blocks = {(r["tree"], r["leaf"]): math.ceil(r["rows"] / ROWS_PER_BLOCK) for r in leaves}
     query_blocks = math.ceil(max(1, asked.count()) / QUERIES_PER_BLOCK)
     budget = math.ceil(search_share * trees * (1 << depth))
 
@@ -205,7 +211,8 @@ def nearest_neighbours(
     found = routed.groupBy(*key).cogroup(stocked.groupBy(*key)).applyInArrow(meet, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        found.distinct()
+        found.groupBy("query_id", "vec_id")
+        .agg(F.min("score").alias("score"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= count)
         .select("query_id", "rank", "vec_id", "score")

@@ -134,6 +134,19 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_repeated_rows_take_no_places_of_other_neighbours(spark):
+    vectors = np.random.default_rng(8).normal(size=(300, 8))
+    rows = [(n, v.tolist()) for n, v in enumerate(vectors)] * 12
+    rows += [(n, (v + 9).tolist()) for n, v in enumerate(vectors[:50])]  # ids with a second, farther vector
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame(rows[100:300:20], table.schema)
+    found = nearest_neighbours(asked, table, depth=2, search_share=1.0).orderBy("query_id", "rank").collect()
+    for query in range(100, 300, 20):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        assert [r.vec_id for r in found if r.query_id == query] == np.argsort(distance)[:10].tolist()
+
+
 def test_isotonic_pools_falling_neighbours():
     _, shares = isotonic(np.arange(4.0), np.array([0, 2, 1, 4]), np.array([4, 4, 4, 4]))
     assert shares.tolist() == [0.0, 0.375, 1.0]
