@@ -1,4 +1,4 @@
-"""Token counts by a transducer compiled from a SentencePiece vocabulary.
+"""Token counts of a SentencePiece vocabulary, unit by unit.
 
 No piece of the vocabulary continues past a line feed, and none has a space
 after another character. A segmentation therefore never crosses those places,
@@ -11,7 +11,7 @@ is seen.
 Long texts are read in chunks. A chunk's state map says what the chunk does from
 any state it may be entered in: it completes the unit left open before it (its
 head), emits tokens, and leaves a unit open (its tail). State maps compose
-associatively, so a prefix scan over the chunks gives the count of the text.
+associatively, and folding them in order gives the count of the text.
 """
 
 from __future__ import annotations
