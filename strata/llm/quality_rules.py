@@ -43,7 +43,8 @@ STOCK_PHRASES = (
     "terms of use",
 )
 SYMBOLS = b"#*$%&|<>"
-MARK_RUN = re.compile(r"([!?#*$%&=~^+@_])\1+(?=[\x20\x09-\x0D]|$)")
+#: How a word ends that closes with a run of one mark.
+DOUBLE_MARKS = {mark + mark for mark in (b"!", b"?", b"#", b"*", b"$", b"%", b"&", b"=", b"~", b"^", b"+", b"@", b"_")}
 SEPARATOR = re.compile(r"[|»›•→·]")
 
 RESULT = StructType(
@@ -81,14 +82,14 @@ class LineRules:
     boilerplate_words: int = 25
 
 
-def broken_rule(line: str, words: int, rules: LineRules) -> str | None:
-    """The first rule that a line with ``words`` words breaks, if any."""
-    marked = sum(1 for _ in MARK_RUN.finditer(line))
-    if marked > rules.max_marked_share * words:
+def broken_rule(line: str, words: list[bytes], rules: LineRules) -> str | None:
+    """The first rule that a line breaks, if any; ``words`` are the line's words."""
+    marked = sum(word[-2:] in DOUBLE_MARKS for word in words)
+    if marked > rules.max_marked_share * len(words):
         return "punctuation"
-    if len(SEPARATOR.findall(line)) >= max(rules.min_separators, words / rules.words_per_entry):
+    if len(SEPARATOR.findall(line)) >= max(rules.min_separators, len(words) / rules.words_per_entry):
         return "navigation"
-    if words <= rules.boilerplate_words:
+    if len(words) <= rules.boilerplate_words:
         lower = line.lower()
         if any(phrase in lower for phrase in STOCK_PHRASES):
             return "boilerplate"
@@ -102,11 +103,11 @@ def judge(raw: bytes, rules: LineRules) -> dict:
     kept_lines, lost = [], 0
     broken = {"punctuation": 0, "navigation": 0, "boilerplate": 0}
     for line in text.split("\n"):
-        count = len(line.encode().split())
-        rule = broken_rule(line, count, rules) if count else None
+        line_words = line.encode().split()
+        rule = broken_rule(line, line_words, rules) if line_words else None
         if rule:
             broken[rule] += 1
-            lost += count
+            lost += len(line_words)
         else:
             kept_lines.append(line)
     repeats = repeated_word_positions(words)

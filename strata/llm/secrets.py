@@ -36,22 +36,33 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 #: One assignment: a name, perhaps quoted or typed, and a quoted literal or the place where an unquoted value starts.
+#: Names start only where a word does and are read as a whole, so that long words are read once.
+LITERAL = (
+    r'''[bfru]{0,2}(?:"""(?P<long_double>[^"]*+(?:"(?!"")[^"]*+)*+)"""|\'\'\'(?P<long_single>[^']*+(?:'(?!\'\')[^']*+)*+)\'\'\''''
+    r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|`(?P<back>[^`\n]*+)`)"""
+)
 ASSIGNMENT = re.compile(
-    r"""(?P<first>^[\x20\t]*(?:-\x20+)?(?:export\x20+)?["']?)?(?P<name>[A-Za-z_][\w.-]*)["'\]]?(?:\x20*:\x20*[A-Za-z_][\w.]*(?=\x20*=))?\x20*(?:=>|:=|(?<![=!<>])=(?!=)|:(?![:/]))\x20*"""
-    r"""(?:[bfru]{0,2}(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|`(?P<back>[^`\n]*)`)|(?=[^\s"'`]))""",
+    r"""(?P<first>^[\x20\t]*(?:-\x20+)?(?:export\x20+)?["']?)?(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["'\]]?"""
+    r"""(?:\x20*:\x20*[A-Za-z_][\w.]*+(?=\x20*=))?\x20*(?:=>|:=|(?<![=!<>])=(?!=)|:(?![:/]))\x20*"""
+    rf"""(?:{LITERAL}|(?=[^\s"'`]))""",
     re.ASCII | re.MULTILINE,
 )
+#: A further literal that is joined to the one before, and one that follows it in a list.
+JOINED = re.compile(rf"\s*\+\s*{LITERAL}", re.ASCII)
+LISTED = re.compile(rf"\x20*,\x20*{LITERAL}", re.ASCII)
+#: Several names that take one literal each.
+NAME_LIST = re.compile(
+    rf"(?<![\w.-])(?<!,)(?<!,\x20)(?P<names>[A-Za-z_][\w.]*+(?:,\x20?[A-Za-z_][\w.]*+)++)\x20*=\x20*\(?{LITERAL}", re.ASCII
+)
 #: An unquoted value that fills its line up to the end or a comment, and one that shares its line.
-LINE_VALUE = re.compile(r"\S+(?=[^\S\n]*(?:$|[^\S\n](?:[#;]|//)))", re.MULTILINE)
-SHARED_VALUE = re.compile(r"[^\s,;&]+")
+LINE_VALUE = re.compile(r"\S++(?=[^\S\n]*(?:$|[^\S\n](?:[#;]|//)))", re.MULTILINE)
+SHARED_VALUE = re.compile(r"[^\s,;&]++")
 #: An unquoted value that may be another name, as it is or as a shell writes it.
 NAME = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?[;,]?", re.ASCII)
 #: How paths, addresses, calls and subscripts begin.
 REFERENCE = re.compile(r"[A-Za-z]+:[/\\]|\.{0,2}/|~/|[\w.:>-]*[(\[{<]", re.ASCII)
 #: Stretches of one kind of character; words and names are made of few long ones.
 STRETCH = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[!@#$%^&*+=?~|\\]")
-#: Characters at the start of an unquoted value that its score goes by; the span covers the whole value.
-SCORED_CHARACTERS = 200
 #: Parts of names whose values are secret, with the weight each lends to a literal.
 SENSITIVE_NAMES = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "apikey": 3, "privatekey": 3, "accesskey": 3,
@@ -134,55 +145,80 @@ def is_secret(literal: str, weight: int, unquoted: bool) -> bool:
     return weight + randomness(literal) - 0.5 >= THRESHOLD
 
 
+def quoted_literals(text: str, first: re.Match, more: re.Pattern) -> list[tuple[int, int]]:
+    """Spans of the literal that ends a match and of those that ``more`` finds right behind it."""
+    spans, m = [], first
+    while m:
+        spans.append(m.span(m.lastgroup))
+        m = more.match(text, m.end())
+    return spans
+
+
 def assigned_literals(text: str) -> list[Found]:
-    """Literals that reach a sensitive name, directly or through other names."""
-    literals: dict[str, list[tuple[int, int, bool]]] = defaultdict(list)
-    readers: dict[str, set[str]] = defaultdict(set)
+    """Literals that reach a sensitive name, directly or through other names.
+
+    In ``a=b=value`` the name ``a`` also gets what ``b`` gets. All steps take
+    time in proportion to the text.
+    """
+    literals: list[tuple[str, int, int, str, bool]] = []  # name, start, end, value, whether it is unquoted
+    sources: dict[str, set[str]] = defaultdict(set)  # the names that a name takes its values from
     unquoted, names, shared_end = [], set(), 0
+    for m in NAME_LIST.finditer(text):
+        spans = quoted_literals(text, m, LISTED)
+        literals += [(name.strip(), *span, text[slice(*span)], False) for name, span in zip(m["names"].split(","), spans)]
     for m in ASSIGNMENT.finditer(text):
-        names |= {m["name"], m["name"].rsplit(".", 1)[-1]}
+        name, start = m["name"], m.end()
+        names |= {name, name.rsplit(".", 1)[-1]}
+        if unquoted and unquoted[-1][3] and m.start("name") < unquoted[-1][2]:  # this assignment is the last one's value
+            unquoted[-1][2] = m.start("name")
+            sources[unquoted[-1][0]].add(name)
         if m.lastgroup != "name":
-            literals[m["name"]].append((*m.span(m.lastgroup), False))
+            spans = quoted_literals(text, m, JOINED)
+            literals.append((name, spans[0][0], spans[-1][1], "".join(text[a:b] for a, b in spans), False))
             continue
-        start = m.end()
         value = LINE_VALUE.match(text, start) if m["first"] is not None else None
-        if value is None and start >= shared_end:
+        nested = value is None and start < shared_end
+        if value is None and not nested:
             value = SHARED_VALUE.match(text, start)
             shared_end = value.end() if value else start
-        unquoted.append((m["name"], start, value.end() if value else shared_end))
-    for name, start, end in unquoted:
+        unquoted.append([name, start, value.end() if value else shared_end, nested])
+    for name, start, end, _ in unquoted:
         other = NAME.fullmatch(text, start, end)
         if other and other[1] in names:
-            readers[other[1]].add(name)
+            sources[name].add(other[1])
         else:
-            literals[name].append((start, end, True))
-    found = set()
-    for name, spans in literals.items():
-        reached, open_names = {name}, [name]
-        while open_names:
-            for reader in readers.get(open_names.pop(), ()):
-                if reader not in reached:
-                    reached.add(reader)
-                    open_names.append(reader)
-        weight = max(map(sensitivity, reached))
-        found |= {
-            (start, 3, end, start, end)
-            for start, end, unquoted in spans
-            if is_secret(text[start : min(end, start + SCORED_CHARACTERS) if unquoted else end], weight, unquoted)
-        }
-    return sorted(found)
+            literals.append((name, start, end, text[start:end], True))
+    weights: dict[str, int] = {}
+    own = {name: sensitivity(name) for name in {*sources, *(name for name, *_ in literals)}}
+    for sensitive in sorted(filter(own.get, own), key=own.get, reverse=True):  # a name keeps the first, highest weight
+        reached = [sensitive]
+        while reached:
+            name = reached.pop()
+            if name not in weights:
+                weights[name] = own[sensitive]
+                reached += sources.get(name, ())
+    return sorted(
+        {(start, 3, end, start, end) for name, start, end, value, bare in literals if is_secret(value, weights.get(name, 0), bare)}
+    )
+
+
+def outside(found: list[Found], formats: list[Found]) -> list[Found]:
+    """Those found that lie within no span of the formats; both are sorted by start."""
+    left, at, covered = [], 0, 0
+    for literal in found:
+        while at < len(formats) and formats[at][0] <= literal[0]:
+            covered = max(covered, formats[at][2])
+            at += 1
+        if literal[2] > covered:
+            left.append(literal)
+    return left
 
 
 def scan(raw: bytes) -> dict:
     """All spans of a text, in code points, and the text with every secret value replaced."""
     text = raw.decode("utf-8", "replace")
     formats = known_formats(text)
-    covered = [(start, end) for start, _, end, _, _ in formats]
-    added = [
-        found for found in (assigned_literals(text) if "=" in text or ":" in text else ())
-        if not any(start <= found[0] and found[2] <= end for start, end in covered)
-    ]
-    spans = sorted(formats + added)
+    spans = sorted(formats + outside(assigned_literals(text) if "=" in text or ":" in text else [], formats))
     pieces, at = [], 0
     for start, end in sorted((start, end) for _, _, _, start, end in spans):
         if start >= at:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -15,7 +16,7 @@ from strata.llm import licenses, token_counts
 from strata.llm.byte_bpe import Codec, decode, encode, round_trip_digests
 from strata.llm.licenses import find_licenses, known_digests
 from strata.llm.license_texts import BSD_3, BSD_WARRANTY, MIT
-from strata.llm.quality_rules import apply_line_rules
+from strata.llm.quality_rules import LineRules, apply_line_rules, judge
 from strata.llm.secrets import find_secrets, scan
 from strata.llm.token_counts import Transducer, count_tokens
 
@@ -158,6 +159,34 @@ def test_placeholders_are_no_secrets(value):
     assert scan(f'pwd = "{value}"'.encode())["secret_spans"] == []
 
 
+@pytest.mark.parametrize(
+    "source, secret",
+    [  # all values are made up for this test
+        ('pwd = """Xk29fhQ7\nLm2p"""', "Xk29fhQ7\nLm2p"),
+        ('pwd = "Xk29fh" + "Q7Lm2p"', 'Xk29fh" + "Q7Lm2p'),
+        ('user, pwd = "bob", "yK29fhQ7Lm2p"', "yK29fhQ7Lm2p"),
+        ("run env=DB_PWD=Xk29fhQ7Lm2p9 now", "Xk29fhQ7Lm2p9"),
+        ("run --db-pwd=Xk29fhQ7Lm2p9 now", "Xk29fhQ7Lm2p9"),
+        ("DB_PWD=" + "z" * 300 + "Kq27Lw9xPq1!Tn" * 3, "z" * 300 + "Kq27Lw9xPq1!Tn" * 3),
+    ],
+)
+def test_literals_in_parts_lists_chains_and_with_a_late_random_part(source, secret):
+    assert [source[s["start"] : s["end"]] for s in scan(source.encode())["secret_spans"]] == [secret]
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["x=" + "a" * 500_000, "=" * 500_000 + "a", "token=" * 80_000, "a-" * 250_000, 'a="' * 150_000, "a:" * 250_000, "a, " * 150_000 + "=",
+     "".join(f"a{n} = a{n + 1}\n" for n in range(30_000)) + "pwd = a0"],
+    ids=["letters", "marks", "chained names", "dashes", "open quotes", "colons", "commas", "linked names"],
+)
+def test_long_texts_without_breaks_take_linear_time(text):
+    started = time.process_time()
+    scan(text.encode())
+    judge(text.encode(), LineRules())
+    assert time.process_time() - started < 20
+
+
 def test_a_value_is_redacted_beyond_the_part_that_a_format_matches():
     assert scan(b"password=Abcdefgh12!Kq27Lw x")["redacted_text"] == "password=[SECRET] x"  # made up
 
