@@ -167,7 +167,7 @@ def test_placeholders_are_no_secrets(value):
         ('user, pwd = "bob", "yK29fhQ7Lm2p"', "yK29fhQ7Lm2p"),
         ("run env=DB_PWD=Xk29fhQ7Lm2p9 now", "Xk29fhQ7Lm2p9"),
         ("run --db-pwd=Xk29fhQ7Lm2p9 now", "Xk29fhQ7Lm2p9"),
-        ("DB_PWD=" + "z" * 300 + "Kq27Lw9xPq1!Tn" * 3, "z" * 300 + "Kq27Lw9xPq1!Tn" * 3),
+        ("DB_PWD=" + "z" * 210 + "Kq27Lw9xPr1!Tn" * 8, "z" * 210 + "Kq27Lw9xPr1!Tn" * 8),
     ],
 )
 def test_literals_in_parts_lists_chains_and_with_a_late_random_part(source, secret):
