@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import round_trip_digests
+from strata.llm.embedding_groups import near_duplicate_vectors
 from strata.llm.licenses import find_licenses, known_digests
 from strata.llm.mixing import mixed_sizes
 from strata.llm.neighbours import nearest_neighbours
@@ -83,6 +84,11 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, count=10)
 
 
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate embeddings of each label, and the one that stands for each group."""
+    return near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), threshold=0.93)
+
+
 def license_scans(spark: SparkSession, root: str) -> DataFrame:
     """Licence texts and licence notices found in every document."""
     return find_licenses(documents(spark, root), known_digests(spark))
