@@ -20,6 +20,7 @@ from strata.llm.quality_model import score_quality
 from strata.llm.quality_rules import apply_line_rules
 from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicates
+from strata.llm.token_alignment import score_alignment
 from strata.llm.token_counts import count_tokens
 
 
@@ -84,6 +85,12 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, count=10)
 
 
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual that is in the corpus."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return score_alignment(spark, documents(spark, root), *files)
+
+
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate embeddings of each label, and the one that stands for each group."""
     return near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), threshold=0.93)
