@@ -11,9 +11,10 @@ documents hold a link tells common translations from accidents.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from strata.llm.byte_bpe import byte_characters, ship
+from strata.llm.byte_bpe import WHITE_SPACE, byte_characters, ship
 from strata.llm.text import quoted, stored, with_results
 
 #: Bytes of text aligned at once; a longer text is aligned alone.
@@ -33,6 +34,11 @@ PLAIN_LINKS = 64
 #: Most links whose counts are sent to every executor. The others are few and rare, and are joined by a shuffle.
 BROADCAST_LINKS = 1 << 18
 
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the faster of two equal encoders runs out of stack.
+LONG_BLANK = re.compile(f"[{WHITE_SPACE}]{{10000}}")
+
 LINK = StructType([StructField(name, IntegerType()) for name in ("a", "b", "times")])
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 RESULT = StructType(
@@ -46,6 +52,7 @@ class TokenizerPair:
     def __init__(self, tokenizer_file: str, model_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_file(tokenizer_file)
@@ -60,33 +67,41 @@ class TokenizerPair:
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))
         ]
+        merged = [self.first.token_to_id("".join(merge)) for merge in json.loads(self.first.to_str())["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{tokenizer_file}: ids do not follow the order of merges")
+        special = self.first.get_added_tokens_decoder()
+        ranks = {entry: i for i, entry in enumerate(self.first_bytes) if i not in special}
+        self.encoder = Encoding("first", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.lengths = [np.fromiter(map(len, table), np.int64) for table in (self.first_bytes, self.second_bytes)]
         #: Ids as text with the mark that follows them: none, within a list, between lists, between groups.
         size = max(len(self.first_bytes), len(self.second_bytes))
         self.printed = [f"{i}{mark}" for mark in ("", ",", "|", ";") for i in range(size)]
         self.size = size
 
-    def encode(self, raw_texts: list[bytes]) -> list[tuple[list[int], list[int]]]:
-        """Ids of both sides for each text; none where a side does not spell the text byte for byte."""
+    def encode(self, raw_texts: list[bytes]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Ids of each text on both sides; none where the second side does not spell the text byte for byte.
+
+        The first side is byte-level and always does.
+        """
         texts = [raw.decode("utf-8", "replace") for raw in raw_texts]
-        first = [found.ids for found in self.first.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
-        second = self.second.encode(texts, num_threads=1)
-        return [
-            (a, b)
-            if raw
-            and b"".join(map(self.first_bytes.__getitem__, a)) == b" " + raw
-            and b"".join(map(self.second_bytes.__getitem__, b)) == b" " + raw
-            else ([], [])
-            for raw, a, b in zip(raw_texts, first, second)
+        second = [
+            ids if raw and b"".join(map(self.second_bytes.__getitem__, ids)) == b" " + raw else []
+            for raw, ids in zip(raw_texts, self.second.encode(texts, num_threads=1))
         ]
+        return [self.encode_first(" " + text) if ids else [] for text, ids in zip(texts, second)], second
+
+    def encode_first(self, text: str) -> np.ndarray | list[int]:
+        if LONG_BLANK.search(text):
+            return self.first.encode(text, add_special_tokens=False).ids
+        return self.encoder.encode_to_numpy(text)
 
     def align(self, raw_texts: list[bytes]) -> pa.StructArray:
         """``RESULT`` for each text."""
-        encoded = self.encode(raw_texts)
-        sides, size = [], len(encoded)
-        for side, lengths in enumerate(self.lengths):
-            counts = np.fromiter((len(ids[side]) for ids in encoded), np.int64, size)
-            token = np.fromiter(chain.from_iterable(ids[side] for ids in encoded), np.int64, counts.sum())
+        sides, size = [], len(raw_texts)
+        for encoded, lengths in zip(self.encode(raw_texts), self.lengths):
+            counts = np.fromiter(map(len, encoded), np.int64, size)
+            token = np.concatenate([np.empty(0, np.int64), *(np.asarray(ids, np.int64) for ids in encoded)])
             end = np.cumsum(lengths[token])
             sides.append(pd.DataFrame({"doc": np.repeat(np.arange(size), counts), "token": token, "start": end - lengths[token], "end": end}))
         first, second = sides
