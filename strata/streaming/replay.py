@@ -27,13 +27,21 @@ LANDING_PERIOD = dt.timedelta(days=7)
 
 
 def landing_slices(df: DataFrame, order_col: str, period: dt.timedelta) -> list[Column]:
-    """Filters cutting ``df`` into consecutive landing periods, the first starting with the first row."""
-    micros = F.unix_micros(F.col(order_col).cast("timestamp"))
-    first, last = df.agg(F.min(micros), F.max(micros)).first()
+    """Filters cutting ``df`` into consecutive landing periods, the first starting with the first row.
+
+    They compare the column itself with constants, so a scan skips the row
+    groups of other periods.
+    """
+    column, kind = F.col(order_col), df.schema[order_col].dataType
+    first, last = df.agg(*(F.unix_micros(edge(column).cast("timestamp")) for edge in (F.min, F.max))).first()
     if first is None:
         return [F.lit(True)]
     step = period // dt.timedelta(microseconds=1)
-    return [(micros >= start) & (micros < start + step) for start in range(first, last + 1, step)]
+
+    def at(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(micros)).cast(kind)
+
+    return [(column >= at(start)) & (column < at(start + step)) for start in range(first, last + 1, step)]
 
 
 @dataclass
