@@ -2,9 +2,11 @@
 
 * Bronze: append-only audit log. Rows are stamped with the ingest clock and
   appended; replaying a batch duplicates it by design.
-* Silver: keyed table. Each merge writes a complete new version into a new
+* Silver: keyed table. Each load writes a complete new version into a new
   folder (plain Parquet has no atomic in-place replace, and a job must never
-  overwrite the folder it reads), reporting inserted/updated/deleted rows.
+  overwrite the folder it reads), reporting inserted/updated/deleted rows. A
+  version exists once the load log names its folder, so a load that stopped
+  half-way leaves nothing behind that a later one could read or trip over.
 * Gold: fully replaced on each run, schema included, optionally partitioned
   and clustered before the single write.
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.ingest import stamp_ingest
+from strata.operators.history import VersionNotAvailable
 from strata.operators.layout import compaction_plan, zorder
 from strata.operators.merge import ACTION, assert_unique_source, merge_into
 
@@ -155,31 +159,72 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     )
 
 
-def create_silver(df: DataFrame, path: str) -> TableStats:
+#: Folders that this process wrote; no others are ever removed.
+_OWN_FOLDERS: set[str] = set()
+
+
+def own_folder(path: str) -> str:
+    """A folder that this process is about to write, and may therefore remove."""
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Remove those of the folders that this process wrote; returns the others, which their owner may remove."""
+    for path in _OWN_FOLDERS.intersection(paths):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _OWN_FOLDERS.discard(path)
+    return [path for path in paths if table_exists(spark, path)]
+
+
+def create_silver(df: DataFrame, path: str, partition_by: list[str] | None = None) -> TableStats:
     """First write of a silver table: every row is written as it is and counted as inserted."""
     spark = df.sparkSession
     start = time.perf_counter()
-    rows = append(df, path)
+    rows = append(df, path, partition_by)
     elapsed = (time.perf_counter() - start) * 1000.0
     return TableStats(rows_inserted=rows, files_written=len(data_files(spark, path)), write_duration_ms=elapsed)
 
 
 MERGE_LOG = (
     "version int, batch_id string, rows_inserted bigint, rows_updated bigint, rows_deleted bigint,"
-    " files_written bigint, write_duration_ms double"
+    " files_written bigint, write_duration_ms double, commit_ts timestamp, folder string"
 )
 
 
 def merge_log(spark: SparkSession, table: str) -> DataFrame:
-    """What each load of a silver table did: its version, batch id and row counts."""
+    """What each load of a silver table did: its version, batch id, row counts, commit time and folder."""
     path = f"{table}/_loads"
     return spark.read.schema(MERGE_LOG).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], MERGE_LOG)
 
 
-def read_silver(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of a silver table, or None before its first load."""
-    newest = merge_log(spark, table).agg(F.max("version")).first()[0]
-    return None if newest is None else spark.read.parquet(f"{table}/version={newest}")
+def oldest_readable(spark: SparkSession, table: str) -> int:
+    """The first version that retention has left."""
+    path = f"{table}/_retention"
+    return (spark.read.parquet(path).agg(F.max("first_version")).first()[0] if table_exists(spark, path) else None) or 1
+
+
+def read_silver(
+    spark: SparkSession, table: str, version: int | None = None, timestamp: dt.datetime | None = None
+) -> DataFrame | None:
+    """A silver table as of a version, as of a time, or as it is now; None before its first load.
+
+    A version wins over a time. Times without a zone are UTC. Versions that
+    were never written, or that retention removed, fail.
+    """
+    versions = merge_log(spark, table)
+    if version is not None:
+        versions = versions.where(F.col("version") == version)
+    elif timestamp is not None:
+        at = timestamp if timestamp.tzinfo else timestamp.replace(tzinfo=dt.timezone.utc)
+        versions = versions.where(F.col("commit_ts") <= F.lit(at))
+    found = versions.orderBy(F.desc("version")).first()
+    if found is None and version is None and timestamp is None:
+        return None
+    if found is None or found["version"] < oldest_readable(spark, table):
+        raise VersionNotAvailable(f"{table}: no readable version {version if version is not None else timestamp or ''}")
+    return spark.read.parquet(f"{table}/{found['folder']}")
 
 
 def write_silver(
@@ -195,24 +240,45 @@ def write_silver(
 
     The first load writes every row as it is, whatever the merge options,
     unless ``target`` gives the rows to start from. Later loads merge by
-    ``keys`` with the options of ``merge_into`` and write a new version.
-    A source that repeats a non-null key is refused. Applying a batch twice
-    is allowed and logged under the same ``batch_id``.
+    ``keys`` with the options of ``merge_into`` and write a new version. All
+    are laid out by ``partition_by``. A source that repeats a non-null key is
+    refused. Applying a batch twice is allowed and logged under the same
+    ``batch_id``. A load that failed can simply be run again.
     """
     spark = source.sparkSession
     version = (merge_log(spark, table).agg(F.max("version")).first()[0] or 0) + 1
-    path = f"{table}/version={version}"
+    folder = f"version={version}/attempt={uuid.uuid4().hex[:12]}"
+    path = own_folder(f"{table}/{folder}")
     current = read_silver(spark, table) if version > 1 else target
     if current is None:
-        stats = create_silver(source, path)
+        stats = create_silver(source, path, partition_by)
     else:
         assert_unique_source(source, keys)
         stats = write_version(merge_into(current, source, keys, **merge_options), path, partition_by)
-    entry = (version, batch_id, stats.rows_inserted, stats.rows_updated, stats.rows_deleted, stats.files_written, stats.write_duration_ms)
+    entry = (
+        version, batch_id, stats.rows_inserted, stats.rows_updated, stats.rows_deleted, stats.files_written,
+        stats.write_duration_ms, dt.datetime.now(dt.timezone.utc), folder,
+    )
     spark.createDataFrame([entry], MERGE_LOG).write.mode("append").parquet(f"{table}/_loads")
     return stats
 
 
+def expire_silver(spark: SparkSession, table: str, before: dt.datetime) -> list[str]:
+    """Give up versions that were replaced before a time; the one that was current then stays readable.
+
+    Reads of the others fail from now on. Their folders are removed if this
+    process wrote them; the rest are returned for their owner to remove.
+    """
+    log = merge_log(spark, table).orderBy("version").collect()
+    cutoff = before if before.tzinfo else before.replace(tzinfo=dt.timezone.utc)
+    current = [entry["version"] for entry in log if entry["commit_ts"].astimezone(dt.timezone.utc) <= cutoff]
+    if not current:
+        return []
+    marker = spark.createDataFrame([(current[-1],)], "first_version int")
+    marker.write.mode("append").parquet(f"{table}/_retention")
+    return remove_own(spark, [f"{table}/{entry['folder']}" for entry in log if entry["version"] < current[-1]])
+
+
 def write_gold(
     df: DataFrame,
     path: str,

@@ -1,4 +1,4 @@
-"""Jobs built on row history: loading change batches as versions, refreshing gold incrementally, daily trade reports."""
+"""Jobs built on row history and closing quotes: refreshing gold incrementally, daily trade reports, profit and loss."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from strata.operators import history as H
 from strata.operators import layers
 from strata.operators.merge import latest_per_key
 from strata.plans.history import CHANGES_40_TO_80_SQL, KEYS, VALUES, state_sql, versions
-from strata.plans.trades import normalised_op
 from strata.session import new_path
 from strata.sources.tables import read_table
 from strata.streaming.jobs import QUOTES_TOPIC, number_field, text_field, with_payload
@@ -77,13 +76,13 @@ def daily_closes(messages: DataFrame) -> DataFrame:
         *(F.when(number_field(name).isNotNull(), exact_field(name)).alias(name) for name in ("bid", "ask")),
         F.struct("produced_ts", "message_id").alias("_at"),
     ).where("instrument IS NOT NULL AND bid IS NOT NULL AND ask IS NOT NULL")
-    mid = F.round((F.col("bid") + F.col("ask")) / 2, 4).cast("decimal(18,4)")
+    mid = F.round((F.col("bid") + F.col("ask")) * F.expr("0.5BD"), 4).cast("decimal(18,4)")
     return quotes.groupBy("instrument", "day").agg(F.max_by(mid, "_at").alias("close"))
 
 
 def exact_field(name: str) -> Column:
     """A number of the payload as it was written."""
-    return F.try_variant_get(F.col("_p"), f"$.{name}", "decimal(24,8)")
+    return F.try_variant_get(F.col("_p"), f"$.{name}", "decimal(35,20)")
 
 
 def daily_pnl(book: DataFrame, closes: DataFrame) -> DataFrame:
@@ -123,45 +122,6 @@ def gold_daily_pnl(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-LOADED_VALUES = ["desk", "instrument", "side", "quantity", "price", "currency", "status"]
-LOADED_COLUMNS = [*KEYS, *LOADED_VALUES, H.VERSION, H.COMMIT_TS, H.CHANGE_TYPE]
-
-
-def silver_versioned_load(spark: SparkSession, root: str) -> DataFrame:
-    """History of a silver trade table that daily change batches build, one version per batch.
-
-    All batches are loaded in one pass. The last change of a key in a batch
-    decides; whether the key was present before follows from its previous
-    batch. Loading the same batches again therefore gives the same history.
-    """
-    changes = read_table(spark, root, "trade_changes").withColumn("op", normalised_op())
-    good = "coalesce(op IN ('insert', 'update', 'delete') AND trade_id IS NOT NULL AND event_date IS NOT NULL, false)"
-    layers.append(changes.where(f"NOT {good}"), new_path(spark, "quarantine/trade_changes"))
-    numbers = changes.select("batch_no").distinct().withColumn(
-        H.VERSION, (F.row_number().over(Window.orderBy("batch_no")) - 1).cast("bigint")
-    )
-    decided = latest_per_key(changes.where(good), [*KEYS, "batch_no"], [F.col("seq"), F.col("change_id")])
-    by_key = Window.partitionBy(*KEYS).orderBy("batch_no")
-    known = decided.withColumn("_values", F.struct(*LOADED_VALUES)).withColumns(
-        {"_present": F.coalesce(F.lag("op").over(by_key) != "delete", F.lit(False)), "_old": F.lag("_values").over(by_key)}
-    )
-    gone = F.col("op") == "delete"
-    kind = F.when(gone, "delete").when(F.col("_present"), "update_postimage").otherwise("insert")
-    history = (
-        known.where(~gone | F.col("_present"))
-        .select(*KEYS, F.when(gone, F.col("_old")).otherwise(F.col("_values")).alias("_row"), "batch_no", kind.alias(H.CHANGE_TYPE))
-        .join(numbers, "batch_no")
-        .withColumn(H.COMMIT_TS, F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.col(H.VERSION)))
-        .select(*KEYS, "_row.*", H.VERSION, H.COMMIT_TS, H.CHANGE_TYPE)
-    )
-    path = new_path(spark, "silver/trades_versioned")
-    layers.append(history, path)
-    table = spark.read.parquet(path)
-    counts = table.groupBy(H.VERSION).pivot(H.CHANGE_TYPE, ["insert", "update_postimage", "delete"]).count()
-    layers.append(counts, new_path(spark, "metrics/trade_loads"))
-    return table.select(*LOADED_COLUMNS)
-
-
 # Reference SQL (DuckDB dialect).
 
 REFRESHED_TOTALS_SQL = f"""
@@ -187,32 +147,13 @@ SELECT report_day, trade_id, event_date,
 FROM l WHERE live <> was OR (live AND (desk, instrument, quantity, price, status) IS DISTINCT FROM old)
 """
 
-VERSIONED_LOAD_SQL = """
-WITH n AS (SELECT batch_no, row_number() OVER (ORDER BY batch_no) - 1 AS v FROM (SELECT DISTINCT batch_no FROM trade_changes)),
-c AS (
-  SELECT *, lower(trim(op)) AS o FROM trade_changes
-  WHERE lower(trim(op)) IN ('insert', 'update', 'delete') AND trade_id IS NOT NULL AND event_date IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY trade_id, event_date, batch_no ORDER BY seq DESC, change_id DESC) = 1
-), l AS (
-  SELECT *, coalesce(lag(o) OVER w <> 'delete', false) AS present,
-    lag(desk) OVER w AS d1, lag(instrument) OVER w AS d2, lag(side) OVER w AS d3, lag(quantity) OVER w AS d4,
-    lag(price) OVER w AS d5, lag(currency) OVER w AS d6, lag(status) OVER w AS d7
-  FROM c WINDOW w AS (PARTITION BY trade_id, event_date ORDER BY batch_no)
-)
-SELECT trade_id, event_date, if(o = 'delete', d1, desk) AS desk, if(o = 'delete', d2, instrument) AS instrument,
-  if(o = 'delete', d3, side) AS side, if(o = 'delete', d4, quantity) AS quantity, if(o = 'delete', d5, price) AS price,
-  if(o = 'delete', d6, currency) AS currency, if(o = 'delete', d7, status) AS status, v AS _version,
-  CASE WHEN o = 'delete' THEN 'delete' WHEN present THEN 'update_postimage' ELSE 'insert' END AS _change_type
-FROM l JOIN n USING (batch_no) WHERE o <> 'delete' OR present
-"""
-
 DAILY_PNL_SQL = """
 WITH q AS (
   SELECT message_id, produced_ts, CAST(value AS JSON) AS j FROM market_messages
   WHERE topic = 'market.quotes' AND json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT'
 ), c AS (
   SELECT json_extract_string(j, '$.instrument') AS instrument, CAST(produced_ts AS DATE) AS day,
-    arg_max(CAST(round((CAST(json_extract_string(j, '$.bid') AS DECIMAL(24,8)) + CAST(json_extract_string(j, '$.ask') AS DECIMAL(24,8)))
+    arg_max(CAST(round((CAST(json_extract_string(j, '$.bid') AS DECIMAL(36,20)) + CAST(json_extract_string(j, '$.ask') AS DECIMAL(36,20)))
       * CAST(0.5 AS DECIMAL(2,1)), 4) AS DECIMAL(18,4)), (produced_ts, message_id)) AS close
   FROM q WHERE json_type(j, '$.instrument') = 'VARCHAR' AND json_type(j, '$.bid') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
     AND json_type(j, '$.ask') IN ('BIGINT', 'UBIGINT', 'DOUBLE') GROUP BY ALL

@@ -1,0 +1,113 @@
+"""Stream jobs that report what did not happen: trades without a quote, consumers that fell silent."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from strata.session import new_path
+from strata.sources.tables import read_table
+from strata.streaming.jobs import (
+    INTERVAL_JOIN_SECONDS,
+    LATE_AFTER,
+    TRADE_QUOTE_PAIRS_SQL,
+    _PARSED,
+    _file_sink,
+    _text,
+    messages,
+    quote_side,
+    trade_quote_pairs,
+    trade_side,
+)
+from strata.streaming.replay import LANDING_PERIOD, replay
+
+UNQUOTED_COLUMNS = "trade_message_id bigint, instrument string, produced_ts timestamp"
+
+
+def unquoted_trades(df: DataFrame) -> DataFrame:
+    """On-time trades without an on-time quote of their instrument in the seconds before.
+
+    As a stream, a trade waits in the join's state until the watermark shows
+    that no quote can come any more.
+    """
+    pairs = trade_quote_pairs(trade_side(df), quote_side(df), INTERVAL_JOIN_SECONDS, how="left")
+    return pairs.where("quote_message_id IS NULL").select("trade_message_id", "instrument", F.col("trade_ts").alias("produced_ts"))
+
+
+def stream_unquoted_trades(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
+    """Streamed trades for which no quote of their instrument was produced in the five seconds before.
+
+    Trades still waiting when a bounded replay ends are decided from the rows
+    around the last watermark.
+    """
+    source, out = messages(spark, root), new_path(spark, "stream/unquoted_trades")
+
+    def start(stream: DataFrame, checkpoint: str):
+        return _file_sink(unquoted_trades(stream.withWatermark("produced_ts", LATE_AFTER)), out, checkpoint)
+
+    watermark = replay(spark, source, "landed_ts", start, period, "unquoted_trades").last_watermark
+    emitted = spark.read.schema(UNQUOTED_COLUMNS).parquet(out)
+    tail = source
+    if watermark is not None:
+        tail = source.where(F.col("produced_ts") >= F.lit(watermark - dt.timedelta(minutes=2)))
+    waiting = unquoted_trades(tail)
+    if watermark is not None:
+        waiting = waiting.where(F.col("produced_ts") >= F.lit(watermark - dt.timedelta(minutes=1)))
+    return emitted.unionByName(waiting.join(emitted.select("trade_message_id"), "trade_message_id", "left_anti"))
+
+
+CONSUMER = ["group_name", "topic", "kafka_partition"]
+SILENCE = dt.timedelta(hours=24)
+#: How much later than others a commit may be read.
+COMMIT_DELAY = "1 hour"
+ALERT = "group_name string, topic string, kafka_partition int, last_commit_ts timestamp, alert_ts timestamp"
+
+
+class SilenceAlerts(StatefulProcessor):
+    """One alert for each time a consumer commits nothing for a day.
+
+    State holds the commit times that may still need an alert. A timer fires a
+    day after the latest one, so an alert does not wait for the next commit.
+    Commits that arrive together are put in order first.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last_commit", "at timestamp")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        commits = pd.concat([frame["commit_ts"] for frame in rows]).drop_duplicates().sort_values()
+        known = self.last.get()[0] if self.last.exists() else None
+        if known is not None:
+            commits = pd.concat([pd.Series([pd.Timestamp(known)]), commits[commits > pd.Timestamp(known)]])
+            self.handle.deleteTimer(self._due(known))
+        silent = commits[(commits.shift(-1) - commits) > SILENCE]
+        newest = commits.iloc[-1].to_pydatetime()
+        self.last.update((newest,))
+        self.handle.registerTimer(self._due(newest))
+        yield self._alerts(key, silent)
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last = self.last.get()[0]
+        self.last.clear()
+        yield self._alerts(key, pd.Series([pd.Timestamp(last)]))
+
+    def close(self) -> None:
+        pass
+
+    @staticmethod
+    def _due(commit: dt.datetime) -> int:
+        """Milliseconds at which a silence after this commit is certain."""
+        return int((pd.Timestamp(commit) + SILENCE).timestamp() * 1000) + 1
+
+    @staticmethod
+    def _alerts(key: tuple, commits: pd.Series) -> pd.DataFrame:
+        found = pd.DataFrame({"last_commit_ts": commits, "alert_ts": commits + SILENCE}).reset_index(drop=True)
+        for place, (name, value) in enumerate(zip(CONSUMER, key)):
+            found.insert(place, name, value)
+        return found

@@ -194,9 +194,11 @@ def quote_side(df: DataFrame) -> DataFrame:
     ).where(F.col("q_instrument").isNotNull())
 
 
-def trade_quote_pairs(trades: DataFrame, quotes: DataFrame, seconds: int) -> DataFrame:
+def trade_quote_pairs(trades: DataFrame, quotes: DataFrame, seconds: int, how: str = "inner") -> DataFrame:
     """Trades joined to quotes of the same instrument produced up to ``seconds`` before them.
 
+    With ``how="left"`` trades without such a quote stay, with nulls.
+
     Both sides also carry a time bucket of that length, so that a hot
     instrument spreads over tasks. A trade looks back no further than one
     bucket: each quote therefore stands in its own bucket and in the next.
@@ -211,7 +213,7 @@ def trade_quote_pairs(trades: DataFrame, quotes: DataFrame, seconds: int) -> Dat
         & (F.col("quote_ts") >= F.col("trade_ts") - F.expr(f"INTERVAL {seconds} SECONDS"))
         & (F.col("quote_ts") <= F.col("trade_ts"))
     )
-    return trades.join(quotes, cond, "inner")
+    return trades.join(quotes, cond, how)
 
 
 def markouts(pairs: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ JOBS = {
     reporting.gold_incremental_refresh: reporting.REFRESHED_TOTALS_SQL,
     reporting.gold_daily_pnl: reporting.DAILY_PNL_SQL,
     reporting.regulatory_trade_report: reporting.TRADE_REPORT_SQL,
-    reporting.silver_versioned_load: reporting.VERSIONED_LOAD_SQL,
 }
 
 
@@ -27,11 +26,7 @@ def test_job_equals_its_sql(spark, data_root, job, scale):
     root = f"{data_root}/{scale}"
     if not os.path.isdir(root):
         pytest.skip("no such copy of the tables")
-    result = job(spark, root)
-    if job is reporting.silver_versioned_load:
-        assert result.groupBy("_version").agg({"_commit_ts": "max"}).count() > 1
-        result = result.drop("_commit_ts")
-    assert_same(result, duck(root), JOBS[job])
+    assert_same(job(spark, root), duck(root), JOBS[job])
 
 
 def test_blocks_of_offsets_are_added_up(spark, data_root, monkeypatch):
@@ -64,3 +59,11 @@ def test_quarantined_positions_load_once(spark, data_root):
     for _ in range(2):
         loaded = quarantine.replay_quarantined(rows, schemas, silver, kept).where("replayed").count()
         assert spark.read.parquet(silver).count() == loaded > 0
+
+
+def test_closes_are_exact(spark):
+    # Made-up quotes whose prices differ only far behind the decimal point.
+    rows = [(1, "market.quotes", '{"instrument": "A", "bid": 0.000049999, "ask": 0.000049999}'),
+            (2, "market.quotes", '{"instrument": "B", "bid": 0.00005, "ask": 0.00005}')]
+    quotes = spark.createDataFrame(rows, "message_id long, topic string, value string").selectExpr("*", "timestamp '2025-03-03' AS produced_ts")
+    assert {row.instrument: str(row.close) for row in reporting.daily_closes(quotes).collect()} == {"A": "0.0000", "B": "0.0001"}
