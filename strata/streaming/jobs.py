@@ -343,6 +343,41 @@ def stream_interval_join(spark: SparkSession, root: str, period: dt.timedelta =
     return spark.read.schema("trade_message_id bigint, quote_message_id bigint, instrument string").parquet(out)
 
 
+UNQUOTED_COLUMNS = "trade_message_id bigint, instrument string, produced_ts timestamp"
+
+
+def unquoted_trades(df: DataFrame) -> DataFrame:
+    """On-time trades without an on-time quote of their instrument in the seconds before.
+
+    As a stream, a trade waits in the join's state until the watermark shows
+    that no quote can come any more.
+    """
+    pairs = trade_quote_pairs(trade_side(df), quote_side(df), INTERVAL_JOIN_SECONDS, how="left")
+    return pairs.where("quote_message_id IS NULL").select("trade_message_id", "instrument", F.col("trade_ts").alias("produced_ts"))
+
+
+def stream_unquoted_trades(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
+    """Streamed trades for which no quote of their instrument was produced in the five seconds before.
+
+    Trades still waiting when a bounded replay ends are decided from the rows
+    around the last watermark.
+    """
+    source, out = messages(spark, root), new_path(spark, "stream/unquoted_trades")
+
+    def start(stream: DataFrame, checkpoint: str):
+        return _file_sink(unquoted_trades(stream.withWatermark("produced_ts", LATE_AFTER)), out, checkpoint)
+
+    watermark = replay(spark, source, "landed_ts", start, period, "unquoted_trades").last_watermark
+    emitted = spark.read.schema(UNQUOTED_COLUMNS).parquet(out)
+    tail = source
+    if watermark is not None:
+        tail = source.where(F.col("produced_ts") >= F.lit(watermark - dt.timedelta(minutes=2)))
+    waiting = unquoted_trades(tail)
+    if watermark is not None:
+        waiting = waiting.where(F.col("produced_ts") >= F.lit(watermark - dt.timedelta(minutes=1)))
+    return emitted.unionByName(waiting.join(emitted.select("trade_message_id"), "trade_message_id", "left_anti"))
+
+
 def trade_quote_markout(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """For each streamed trade, the latest quote of its instrument in the prior minute and the slippage.
 
@@ -524,6 +559,13 @@ FROM t JOIN q ON q.instrument = t.instrument
   AND q.produced_ts BETWEEN t.produced_ts - INTERVAL 5 SECOND AND t.produced_ts
 """
 
+UNQUOTED_TRADES_SQL = f"""
+WITH p AS ({_PARSED}), t AS (
+  SELECT message_id AS trade_message_id, {_text('instrument')} AS instrument, produced_ts FROM p WHERE topic = 'market.trades'
+)
+SELECT * FROM t WHERE instrument IS NOT NULL AND trade_message_id NOT IN (SELECT trade_message_id FROM ({TRADE_QUOTE_PAIRS_SQL}))
+"""
+
 MARKOUTS_SQL = f"""
 WITH p AS ({_PARSED}),
 t AS (SELECT message_id, produced_ts, {_text('instrument')} AS instrument, {_number('price')} AS price, {_text('side')} AS side
