@@ -160,6 +160,28 @@ def merge_composite_key(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def checked_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Changes that can be applied, in the book's layout with ``op`` and their order; and the others with a reason."""
+    op = normalised_op()
+    good = op.isin("insert", "update", "delete") & F.col("trade_id").isNotNull() & F.col("event_date").isNotNull()
+    applicable = changes.where(good).select(
+        *[c for c in BOOK_COLUMNS if c not in ("venue", "updated_ts")],
+        F.col("changed_ts").alias("updated_ts"), op.alias("op"), *CHANGE_ORDER,
+    )
+    reason = F.when(~op.isin("insert", "update", "delete"), F.lit("unknown op")).otherwise(F.lit("null key"))
+    return applicable, changes.where(~good).withColumn("reason", reason)
+
+
+CHANGE_ORDER = ["seq", "change_id"]
+
+
+def apply_to_book(book: DataFrame, changes: DataFrame) -> DataFrame:
+    """The book after checked changes; the last one of a key decides, and the key keeps the venue it had."""
+    return apply_changes(
+        book, changes, KEYS, [F.col(name) for name in CHANGE_ORDER], carry={"venue": F.min_by("venue", F.struct("updated_ts", "venue"))}
+    )
+
+
 def cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     """Apply the ordered insert/update/delete feed; quarantine changes with a bad op or key.
 
@@ -167,27 +189,10 @@ def cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     delete removes every book row of the key; an insert or update leaves one
     row with the change's values, its time, and the venue the book had.
     """
-    changes = read_table(spark, root, "trade_changes")
-    op = normalised_op()
-    good = op.isin("insert", "update", "delete") & F.col("trade_id").isNotNull() & F.col("event_date").isNotNull()
-    quarantine = changes.where(~good).withColumn(
-        "reason",
-        F.when(~op.isin("insert", "update", "delete"), F.lit("unknown op")).otherwise(F.lit("null key")),
-    )
+    changes, quarantine = checked_changes(read_table(spark, root, "trade_changes"))
     layers.append(quarantine, new_path(spark, "quarantine/trade_changes"))
-
-    new_book = apply_changes(
-        read_book(spark, root),
-        changes.where(good).select(
-            *[c for c in BOOK_COLUMNS if c not in ("venue", "updated_ts")],
-            F.col("changed_ts").alias("updated_ts"), op.alias("op"), "seq", "change_id",
-        ),
-        KEYS,
-        [F.col("seq"), F.col("change_id")],
-        carry={"venue": F.min_by("venue", F.struct("updated_ts", "venue"))},
-    )
     path = new_path(spark, "silver/trade_book")
-    layers.append(new_book, path)
+    layers.append(apply_to_book(read_book(spark, root), changes), path)
     return spark.read.parquet(path).select(*BOOK_COLUMNS)
 
 
