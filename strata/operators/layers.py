@@ -29,6 +29,7 @@ from strata.functions.ingest import stamp_ingest
 from strata.operators.history import VersionNotAvailable
 from strata.operators.layout import compaction_plan, zorder
 from strata.operators.merge import ACTION, assert_unique_source, merge_into
+from strata.session import new_path
 
 
 @dataclass
@@ -290,12 +291,15 @@ def write_gold(
     """Fully replace the gold table at ``path``: rows, schema and partitions.
 
     Static partition overwrite: partitions absent from ``df`` disappear. With
-    ``z_order_cols`` rows are clustered along the Z-curve before the single
-    write, so the unclustered table is never visible.
+    ``z_order_cols`` rows are clustered along the Z-curve before they replace
+    the table, so it is never visible unclustered. Clustering looks at the rows
+    several times; they are computed once and read from a stored copy.
     """
     spark = df.sparkSession
-    if z_order_cols:
-        df = zorder(df, z_order_cols, n_files)
+    staged = own_folder(new_path(spark, "staging/gold")) if z_order_cols else None
+    if staged:
+        df.write.parquet(staged)
+        df = zorder(spark.read.schema(df.schema).parquet(staged), z_order_cols, n_files)
     elif rebalance:
         df = rebalanced(df, partition_by)
     observed, obs = counted(df)
@@ -305,6 +309,8 @@ def write_gold(
     start = time.perf_counter()
     writer.parquet(path)
     elapsed = (time.perf_counter() - start) * 1000.0
+    if staged:
+        remove_own(spark, [staged])
     return TableStats(
         rows_inserted=int(obs.get.get("rows", 0)),
         files_written=len(data_files(spark, path)),

@@ -3,63 +3,37 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.payload import RecordSchema
-from strata.operators import layers
-from strata.plans.publish import as_messages, compiled_schemas, count_sends, publish
+from strata.plans.publish import as_messages, clock_column, compiled_schemas, count_sends, routed
 from strata.session import new_path
 from strata.sources.tables import read_table
 from strata.streaming.replay import LANDING_PERIOD, replay
 
 
-class StreamedOutbox:
-    """An outbox fed by ``foreachBatch``.
+def publish_stream(records: DataFrame, schemas: dict[str, RecordSchema], outbox: str, checkpoint: str) -> StreamingQuery:
+    """Append every arriving record to the outbox, as a message or a dead letter.
 
-    Each attempt at a micro-batch writes to a folder of its own and counts only
-    once the commit log names it. A batch that is already in the log is skipped.
+    Routing is a projection, so the file sink's own log and the checkpoint make
+    each record appear exactly once.
     """
-
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, RecordSchema]):
-        self.spark = spark
-        self.path = path
-        self.schemas = schemas
-
-    def commits(self) -> DataFrame:
-        log, columns = f"{self.path}/commits", "batch_id bigint, attempt string"
-        exists = layers.table_exists(self.spark, log)
-        return self.spark.read.schema(columns).parquet(log) if exists else self.spark.createDataFrame([], columns)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.commits().where(F.col("batch_id") == batch_id).count():
-            return
-        attempt = uuid.uuid4().hex[:12]
-        publish(batch, self.schemas, f"{self.path}/batches/batch_id={batch_id}/attempt={attempt}")
-        entry = self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-        entry.write.mode("append").parquet(f"{self.path}/commits")
-
-    def rows(self) -> DataFrame:
-        """Routed records of all committed batches."""
-        written = self.spark.read.parquet(f"{self.path}/batches")
-        return written.join(self.commits(), ["batch_id", "attempt"], "left_semi")
-
-    def published(self) -> DataFrame:
-        return as_messages(self.rows())
+    return (
+        routed(records, schemas, clock_column(None)).writeStream.format("parquet").partitionBy("route")
+        .option("path", outbox).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
 
 
 def stream_publish_records(spark: SparkSession, root: str, period: dt.timedelta = LANDING_PERIOD) -> DataFrame:
     """Publish outbound records from a stream: valid ones to their topics, the rest as dead letters."""
-    outbox = StreamedOutbox(spark, new_path(spark, "outbox/streamed"), compiled_schemas(spark, root))
+    schemas, outbox = compiled_schemas(spark, root), new_path(spark, "outbox/streamed")
 
-    def start(stream: DataFrame, checkpoint: str):
-        return (
-            stream.writeStream.foreachBatch(outbox).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start()
-        )
+    def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
+        return publish_stream(stream, schemas, outbox, checkpoint)
 
     replay(spark, read_table(spark, root, "outbound_records"), "created_ts", start, period, "outbound_records")
-    count_sends(outbox.rows()).write.parquet(new_path(spark, "metrics/streamed_sends"))
-    return outbox.published()
+    rows = spark.read.parquet(outbox)
+    count_sends(rows).write.parquet(new_path(spark, "metrics/streamed_sends"))
+    return as_messages(rows)

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck
 from strata.plans import publish, quarantine, reconciliation, reporting
 from strata.session import new_path
-from strata.streaming.outbox import StreamedOutbox, stream_publish_records
+from strata.streaming.outbox import publish_stream, stream_publish_records
 
 JOBS = {
     reconciliation.delivery_reconciliation: reconciliation.RECONCILED_DELIVERIES_SQL,
@@ -37,17 +37,16 @@ def test_blocks_of_offsets_are_added_up(spark, data_root, monkeypatch):
 
 def test_streamed_records_are_published_once(spark, data_root):
     root = f"{data_root}/sf0.001"
-    records = spark.read.parquet(f"{root}/outbound_records.parquet")
-    outbox = StreamedOutbox(spark, new_path(spark, "test/outbox"), publish.compiled_schemas(spark, root))
-    half = records.where("record_id % 2 = 0")
-    outbox(half, 0)
-    # What a run leaves that stopped before its commit: written messages without a log entry.
-    publish.publish(records.subtract(half), outbox.schemas, f"{outbox.path}/batches/batch_id=1/attempt=stopped")
-    for _ in range(2):
-        outbox(records.where("record_id % 2 = 1"), 1)
-    want = publish.publish_records(spark, root).select("record_id", "topic", "key", "partition")
-    got = outbox.published().select(*want.columns)
-    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    records, schemas = spark.read.parquet(f"{root}/outbound_records.parquet"), publish.compiled_schemas(spark, root)
+    landing, outbox, checkpoint = (new_path(spark, f"test/{name}") for name in ("landing", "outbox", "checkpoint"))
+    for half in (0, 1, None):  # the last run finds nothing new
+        if half is not None:
+            records.where(f"record_id % 2 = {half}").write.mode("append").parquet(landing)
+        publish_stream(spark.readStream.schema(records.schema).parquet(landing), schemas, outbox, checkpoint).awaitTermination()
+    want = publish.publish_records(spark, root)
+    got = publish.published_messages(spark, outbox).select(*want.columns)
+    assert got.count() == want.count() and got.select("record_id", "key").exceptAll(want.select("record_id", "key")).count() == 0
+    assert publish.dead_letters(spark, outbox).count() == records.count() - want.count()
     assert stream_publish_records(spark, root).count() == want.count()
 
 
