@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -193,19 +194,21 @@ def align_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, mode
     """
     names = ship(spark, tokenizer_file), ship(spark, model_file)
 
-    def batch(texts: pa.Array) -> pa.Array:
-        aligned, waiting, held = [], [], 0
-        for raw in texts.to_pylist():
-            waiting.append(raw or b"")
-            held += len(waiting[-1])
-            if held >= BYTES_AT_ONCE:
-                aligned.append(tokenizer_pair(*names).align(waiting))
-                waiting, held = [], 0
-        aligned.append(tokenizer_pair(*names).align(waiting))
-        return pa.concat_arrays(aligned)
-
-    batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    udf = F.arrow_udf(batch, RESULT).asNondeterministic()
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Results leave the worker as they are made: they take several times the memory of their texts."""
+        for texts in batches:
+            waiting, held = [], 0
+            for raw in texts:
+                waiting.append(raw.as_py() or b"")
+                held += len(waiting[-1])
+                if held >= BYTES_AT_ONCE:
+                    yield tokenizer_pair(*names).align(waiting)
+                    waiting, held = [], 0
+            if waiting:
+                yield tokenizer_pair(*names).align(waiting)
+
+    aligned.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    udf = F.arrow_udf(aligned, RESULT).asNondeterministic()
     return with_results(docs, udf(F.col(quoted(text)).cast("binary")), RESULT)
 
 
