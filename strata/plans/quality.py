@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.dependencies import dependencies
 from strata.operators.quality import (
     expect_between,
     expect_in_set,
@@ -153,6 +154,19 @@ def data_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile(positions(spark, root))
 
 
+PROFILED_TABLES = ("trade_book", "trade_versions", "risk_positions")
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Minimal keys of the trade and position tables, and columns that up to three others determine."""
+    found = [
+        (table, ",".join(columns), dependent)
+        for table in PROFILED_TABLES
+        for columns, dependent in dependencies(read_table(spark, root, table))
+    ]
+    return spark.createDataFrame(found, "table_name string, determinant string, dependent string")
+
+
 # Reference SQL (DuckDB dialect).
 
 NOT_NULL_SQL = """

@@ -147,8 +147,8 @@ SELECT report_day, trade_id, event_date,
 FROM l WHERE live <> was OR (live AND (desk, instrument, quantity, price, status) IS DISTINCT FROM old)
 """
 
-DAILY_PNL_SQL = """
-WITH q AS (
+DAILY_CLOSES_SQL = """
+q AS (
   SELECT message_id, produced_ts, CAST(value AS JSON) AS j FROM market_messages
   WHERE topic = 'market.quotes' AND json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT'
 ), c AS (
@@ -157,7 +157,11 @@ WITH q AS (
       * CAST(0.5 AS DECIMAL(2,1)), 4) AS DECIMAL(18,4)), (produced_ts, message_id)) AS close
   FROM q WHERE json_type(j, '$.instrument') = 'VARCHAR' AND json_type(j, '$.bid') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
     AND json_type(j, '$.ask') IN ('BIGINT', 'UBIGINT', 'DOUBLE') GROUP BY ALL
-), t AS (
+)
+"""
+
+DAILY_PNL_SQL = f"""
+WITH {DAILY_CLOSES_SQL}, t AS (
   SELECT desk, instrument, event_date, if(side = 'BUY', quantity, -quantity) AS n, price FROM trade_book
   WHERE status <> 'CANCELLED' AND event_date IS NOT NULL AND price IS NOT NULL AND side IN ('BUY', 'SELL')
 ), v AS (

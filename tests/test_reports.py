@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from strata.plans import publish, quarantine, reconciliation, reporting
+from strata.plans import publish, quarantine, reconciliation, reporting, risk
 from strata.session import new_path
 from strata.streaming.outbox import publish_stream, stream_publish_records
 
@@ -17,6 +17,7 @@ JOBS = {
     reporting.gold_incremental_refresh: reporting.REFRESHED_TOTALS_SQL,
     reporting.gold_daily_pnl: reporting.DAILY_PNL_SQL,
     reporting.regulatory_trade_report: reporting.TRADE_REPORT_SQL,
+    risk.gold_value_at_risk: risk.VALUE_AT_RISK_SQL,
 }
 
 
