@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from strata.llm.text import quoted
 
 ROWS_PER_BLOCK = 20_000
-QUERIES_PER_BLOCK = 2_000
+#: Every row is sent once per tree and block of queries; a block is as large as a task holds comfortably.
+QUERIES_PER_BLOCK = 50_000
 #: Slack for rounding when candidates are preselected by inner products.
 ROUNDING = 1e-6
 
