@@ -11,11 +11,13 @@ table it produced, read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import layers
+from strata.operators import bucketed, layers
 from strata.operators.layout import file_statistics, zorder
 from strata.operators.merge import apply_changes, latest_per_key, merge_into
 from strata.session import new_path
@@ -81,6 +83,18 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     return layers.read_silver(spark, table).select(*BOOK_COLUMNS)
 
 
+def merge_bucketed_book(spark: SparkSession, root: str) -> DataFrame:
+    """The same upsert into a trade book kept in buckets, whose rows no merge shuffles again."""
+    book, merged = (f"trade_book_{uuid.uuid4().hex}" for _ in range(2))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucketed.write_bucketed(read_book(spark, root), book, new_path(spark, "silver/bucketed_book"), KEYS, buckets)
+    path = new_path(spark, "silver/bucketed_book")
+    bucketed.merge_bucketed(spark, book, upsert_source(spark, root), merged, path, update_columns=CHANGE_COLUMNS)
+    for name in (book, merged):  # only the catalog entries; the files stay
+        spark.sql(f"DROP TABLE {name}")
+    return spark.read.parquet(path).select(*BOOK_COLUMNS)
+
+
 def merge_stats(spark: SparkSession, root: str) -> DataFrame:
     """Rows inserted, updated and deleted by the trade upsert, files written and duration."""
     merged = upsert_changes(read_book(spark, root), upsert_source(spark, root))

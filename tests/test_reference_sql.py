@@ -14,6 +14,7 @@ from strata.streaming.silver import stream_silver_upsert
 
 BATCH_CASES = [
     (trades.merge_upsert, trades.UPSERTED_BOOK_SQL),
+    (trades.merge_bucketed_book, trades.UPSERTED_BOOK_SQL),
     (trades.merge_update_columns, trades.UPDATE_QTY_PRICE_STATUS_SQL),
     (trades.merge_update_only, trades.UPDATE_EXISTING_ONLY_SQL),
     (trades.merge_delete, trades.DELETE_NAMED_KEYS_SQL),
