@@ -22,7 +22,7 @@ COLUMNS = {
     "call_id": "string", "tool": "string", "arguments": "string",
 }
 #: JSON types of parameters and the data types that Spark finds in parsed values.
-TYPE_PATTERNS = "map('string', 'STRING', 'integer', 'BIGINT', 'number', 'BIGINT|DOUBLE|DECIMAL.*', 'boolean', 'BOOLEAN', 'object', 'OBJECT.*', 'array', 'ARRAY.*')"
+TYPE_PATTERNS = "map('string', 'STRING', 'integer', 'BIGINT|DECIMAL[(][0-9]+,0[)]', 'number', 'BIGINT|DOUBLE|DECIMAL.*', 'boolean', 'BOOLEAN', 'object', 'OBJECT.*', 'array', 'ARRAY.*')"
 
 PROBLEMS = {
     "call without id": "is_call AND call_id IS NULL",

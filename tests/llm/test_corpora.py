@@ -109,6 +109,29 @@ def test_mixture_meets_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def level_targets(sizes, weights, total, epochs):
+    """Targets by sharing out the words by weight again and again, each time fixing the sources that are full."""
+    share, full = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), weights * len(sizes))), {}
+    while True:
+        left, open_ = total - sum(full.values()), [s for s in sizes if s not in full]
+        wanted = {s: left * share[s] / sum(share[o] for o in open_) for s in open_}
+        over = {s: epochs * sizes[s] for s in open_ if wanted[s] > epochs * sizes[s]}
+        if not over:
+            return full | wanted
+        full |= over
+
+
+@pytest.mark.parametrize("sizes", [{"a": 10, "b": 900, "c": 40, "d": 300, None: 70}, {"a": 500, "b": 400}, {"x": 7}])
+def test_each_source_has_its_target_by_weight(spark, sizes):
+    rows = [(n, "word " * (size // 5 or 1), s) for s, size in sizes.items() for n in range(5)]
+    rows = [(at, text, source) for at, (_, text, source) in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = {s: 5 * (size // 5 or 1) for s, size in sizes.items()}
+    want = level_targets(words, (5, 2, 1), 1.5 * sum(words.values()), 2.0)
+    found = {rows[r.doc_id][2]: r.target for r in mixed_sizes(docs).collect()}
+    assert found == {source: pytest.approx(target) for source, target in want.items()}
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(1500, 24)).round(3)
@@ -196,6 +219,9 @@ def test_chat_messages_are_linked_ordered_and_checked(spark):
         ["result without call"],
     ]
     assert json.loads(found[5].message)["arguments"] == "not json"
+    long_number = spark.createDataFrame([(1, 0, "assistant", None, "a", "measure", f'{{"length": {n}}}') for n in ("1" * 20, "1.5")], names)
+    wrong = ["argument of wrong type" in r.problems for r in format_messages(long_number, tools).orderBy("message").collect()]
+    assert wrong == [True, False]  # 1.5 sorts first
     assert format_messages(messages, tools).count() == len(rows)
     assert format_messages(messages.limit(0), tools).count() == 0
 
