@@ -79,13 +79,16 @@ def _at_anchors(prints: DataFrame, parts: int) -> DataFrame:
 def near_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     """Pairs of different fingerprints with at most ``max_distance`` differing bits, each at least once.
 
-    ``prints`` holds distinct values in a column ``fingerprint``.
+    ``prints`` holds distinct values in a column ``fingerprint``. Spark sizes a
+    table as if its rows had not been copied to the anchors, so it is told to
+    join by shuffle instead of sending either side through the driver.
     """
     placed = _at_anchors(prints, max(2, max_distance // 2 + 1))
     one = placed.where("own").select("part", "anchor", F.col("fingerprint").alias("low"))
     other = placed.select("part", "anchor", F.col("fingerprint").alias("high"))
     distance = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
-    return one.join(other, ["part", "anchor"]).where((F.col("low") < F.col("high")) & (distance <= max_distance)).select("low", "high")
+    met = one.hint("merge").join(other, ["part", "anchor"])
+    return met.where((F.col("low") < F.col("high")) & (distance <= max_distance)).select("low", "high")
 
 
 def _fingerprint_groups(

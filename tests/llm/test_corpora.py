@@ -42,6 +42,11 @@ def test_anchors_lose_no_near_pair(spark, distance):
     assert {(r.low, r.high) for r in near_pairs(prints, distance).collect()} == expected
 
 
+def test_fingerprints_at_anchors_are_not_broadcast(spark):
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS fingerprint")
+    assert "Broadcast" not in near_pairs(prints, 3)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(1, 60)] + [(100, n) for n in range(101, 130)] + [(7, 7), (2, 1)]
     random.Random(1).shuffle(links)
