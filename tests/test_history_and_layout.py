@@ -86,8 +86,8 @@ def test_compaction_bounds_file_sizes(spark, sf):
 def test_compaction_plan_keeps_tasks_few_and_files_full():
     for rows in (0, 1, 99_999, 100_001, 3_200_001, 10**9, 10**12):
         tasks, file_rows = compaction_plan(rows, 100_000)
-        assert file_rows <= 100_000 and tasks * 32 * 100_000 >= rows
-        assert rows < 3_300_000 or (file_rows > 90_000 and tasks <= rows / 3_000_000)
+        assert file_rows <= 100_000 and tasks * 4 * 100_000 >= rows
+        assert rows < 3_300_000 or (file_rows > 90_000 and tasks <= rows / 360_000)
 
 
 def test_bronze_append_twice_duplicates_with_one_clock_per_run(spark, tiny):
