@@ -49,6 +49,20 @@ def test_small_tables(spark, monkeypatch, first_look, count, modulus):
     assert set(found_by.dependencies(df.union(df))) == by_brute_force(df.columns, rows)
 
 
+def test_only_what_a_share_of_the_groups_leaves_open_is_decided_over_all_rows(spark, monkeypatch):
+    over_all_rows = []
+
+    def noted(rows, asked, one_in=1, broken=found_by.broken):
+        if one_in == 1:
+            over_all_rows.append(set(asked))
+        return broken(rows, asked, *[one_in] * (one_in > 1))
+
+    monkeypatch.setattr(found_by, "broken", noted)
+    df = spark.range(20_000).selectExpr("id", "id % 7000 AS place", "id div 7000 AS turn")
+    assert set(found_by.dependencies(df)) == {(("id",), "*"), (("place", "turn"), "*")}
+    assert [each for each in over_all_rows[1:] if each] == [{()}, {("id",)}, {("place", "turn")}]
+
+
 def test_trade_and_position_tables(spark, tiny):
     want = set()
     for table in quality.PROFILED_TABLES:
